@@ -9,6 +9,10 @@ from roadwatch.operators import accidents as acc
 from roadwatch.operators import places, profile
 
 
+INGESTED_COLUMNS = ["row_index", "accident_index", "lat", "lon", "casualties", "accident_severity",
+                    "number_of_vehicles", "day_of_week", "year", "hour", "valid_position"]
+
+
 def _accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, tables.ACCIDENTS)
 
@@ -57,13 +61,16 @@ def unmatched_accident_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accident table with typed position, casualty, year and hour fields."""
-    return acc.typed_accidents(_accidents(spark, tables_dir))
+    """The accident table with typed position, casualty, year and hour
+    fields (the typed table keeps every source column; see
+    :func:`roadwatch.operators.accidents.typed_accidents`)."""
+    return acc.typed_accidents(_accidents(spark, tables_dir)).select(*INGESTED_COLUMNS)
 
 
 def dedupe_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per accident reference, the first occurrence in file order."""
-    return acc.dedupe_accidents(_accidents(spark, tables_dir))
+    """One row per accident reference, the first occurrence in file order,
+    with its number of copies."""
+    return acc.dedupe_accidents(_accidents(spark, tables_dir)).select("row_index", "accident_index", "copies")
 
 
 def accident_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
