@@ -18,10 +18,11 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def new_run_path(out_dir: str) -> str:
+def new_run_path(out_dir: str, prefix: str = "run") -> str:
     """A new run folder under ``out_dir``; names sort by start time."""
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-    return f"{out_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    now = time.time()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}"
+    return f"{out_dir.rstrip('/')}/{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def _fs(spark: SparkSession, path: str):

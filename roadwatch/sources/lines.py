@@ -16,9 +16,10 @@ from roadwatch.sources.commit import new_run_path
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of text files as ``value``, decoded as UTF-8 with undecodable
+    """Lines of text files (folders are read recursively, so appended batch
+    folders are included) as ``value``, decoded as UTF-8 with undecodable
     bytes replaced rather than failing, tagged with their split."""
-    df = spark.read.text(paths)
+    df = spark.read.option("recursiveFileLookup", True).text(paths)
     return df.select(F.make_valid_utf8("value").alias("value"),
                      F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
@@ -64,7 +65,7 @@ def write_lines(df: DataFrame, out_dir: str, column: str = "text", files: int |
     Batch folders sort by time, so file order stays append order.
     ``files`` fixes the number of files (rows keep their order when
     ``df`` is ordered and ``files`` is 1)."""
-    out = new_run_path(out_dir).replace("/run-", "/batch-")
+    out = new_run_path(out_dir, prefix="batch")
     data = df.select(F.col(column).cast("string"))
     if files:
         data = data.coalesce(files)
