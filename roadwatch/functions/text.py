@@ -49,11 +49,21 @@ def word_tokens(c: Column | str) -> Column:
 
 
 def remove_words(tokens: Column | str, words: Sequence[str]) -> Column:
-    """Drop tokens equal to one of ``words`` (exact, case-sensitive)."""
+    """Drop tokens equal to one of ``words`` (exact, case-sensitive).
+
+    Membership is an ``IN`` list, which the optimizer turns into a hash-set
+    lookup for lists of more than a few words."""
     if not words:
         return _col(tokens)
-    listed = F.array(*[F.lit(w) for w in words])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(listed, t))
+    return F.filter(_col(tokens), lambda t: ~t.isin(*words))
+
+
+def keep_words(tokens: Column | str, words: Sequence[str]) -> Column:
+    """Keep only tokens equal to one of ``words`` (exact, case-sensitive),
+    order and repeats preserved."""
+    if not words:
+        return F.filter(_col(tokens), lambda t: F.lit(False))
+    return F.filter(_col(tokens), lambda t: t.isin(*words))
 
 
 def lowercase(tokens: Column | str) -> Column:
@@ -66,14 +76,14 @@ def multi_hot(tokens: Column | str, vocabulary: Sequence[str],
     """0/1 array in vocabulary order marking which words occur in tokens.
 
     ``active[j]`` false forces position ``j`` to 0, for vocabulary words that a
-    later token filter would remove anyway.
+    later token filter would remove anyway.  ``tokens`` should be a column
+    (not an expression), since it is read once per vocabulary word.
     """
-    t = _col(tokens)
     flags = active if active is not None else [True] * len(vocabulary)
-    return F.array(*[
-        F.array_contains(t, F.lit(w)).cast("int") if on else F.lit(0)
-        for w, on in zip(vocabulary, flags)
-    ])
+    words = F.array(*[F.lit(w) if on else F.lit(None).cast("string")
+                      for w, on in zip(vocabulary, flags)])
+    t = _col(tokens)
+    return F.transform(words, lambda w: F.coalesce(F.array_contains(t, w), F.lit(False)).cast("int"))
 
 
 def feature_sum(features: Column | str) -> Column:

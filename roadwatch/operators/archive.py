@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from roadwatch.operators.sizing import broadcast_if_small
+from roadwatch.operators.sizing import broadcast_if_small, spread_rows, with_fields_once
 
 ARCHIVE_SCHEMA = (
     "id bigint, text string, lang string, timestamp_ms string, created_at string, "
@@ -31,12 +31,11 @@ POST_COLUMNS = ["path", "line_no", "post_id", "created_at", "user_id", "screen_n
 def parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_j``, the line parsed with the archive schema, and ``kind``."""
     j = F.from_json(F.col(line), ARCHIVE_SCHEMA)
-    df = lines.withColumn("_j", j)
     kind = (F.when(F.col(line).rlike(r"^\s*$"), "empty")
-            .when(F.col("_j.id").isNotNull() & F.col("_j.text").isNotNull(), "post")
-            .when(F.col("_j.delete").isNotNull(), "delete")
+            .when(j.getField("id").isNotNull() & j.getField("text").isNotNull(), "post")
+            .when(j.getField("delete").isNotNull(), "delete")
             .otherwise("broken"))
-    return df.withColumn("kind", kind)
+    return with_fields_once(spread_rows(lines), F.struct(j.alias("_j"), kind.alias("kind")))
 
 
 def hour_folder(path: str = "path") -> Column:

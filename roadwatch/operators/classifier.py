@@ -43,18 +43,42 @@ class NaiveBayesModel:
     def width(self) -> int:
         return len(self.means[0])
 
+    def linear_terms(self, label_index: int) -> tuple[float, list[float]]:
+        """The score of one label for 0/1 features as ``bias + sum_j x_j w_j``.
+
+        With x in {0, 1}, ``(x - m)^2`` is ``m^2`` or ``(1 - m)^2``, so the
+        Gaussian log-likelihood is exactly linear in x: the bias is the
+        score of the all-zero vector and ``w_j = -(1 - 2 m_j) / (2 v_j)``.
+        """
+        means, variances = self.means[label_index], self.variances[label_index]
+        bias = math.log(self.priors[label_index]) - 0.5 * sum(
+            math.log(v) + m * m / v for m, v in zip(means, variances))
+        weights = [-(1.0 - 2.0 * m) / (2.0 * v) for m, v in zip(means, variances)]
+        return bias, weights
+
     def score(self, features: Column | str, label_index: int) -> Column:
-        """The log-likelihood score of one label for a feature array."""
+        """The log-likelihood score of one label for a 0/1 feature array."""
         x = F.col(features) if isinstance(features, str) else features
-        total = None
-        for j in range(self.width):
-            m, v = self.means[label_index][j], self.variances[label_index][j]
-            term = F.lit(math.log(v)) + F.pow(x[j] - F.lit(m), 2) / F.lit(v)
-            total = term if total is None else total + term
-        return F.lit(math.log(self.priors[label_index])) - F.lit(0.5) * total
+        bias, weights = self.linear_terms(label_index)
+        w = F.array(*[F.lit(v) for v in weights])
+        dot = F.aggregate(F.zip_with(x, w, lambda a, b: a.cast("double") * b), F.lit(0.0),
+                          lambda acc, v: acc + v)
+        return F.lit(bias) + dot
 
     def predict(self, features: Column | str) -> Column:
-        """The label with the highest score; the first label wins ties."""
+        """The label with the highest score; the first label wins ties.
+
+        For two labels this is the sign of one dot product with the weight
+        differences; the whole model is a handful of literals in the plan.
+        """
+        if len(self.labels) == 2:
+            b0, w0 = self.linear_terms(0)
+            b1, w1 = self.linear_terms(1)
+            x = F.col(features) if isinstance(features, str) else features
+            w = F.array(*[F.lit(a - b) for a, b in zip(w1, w0)])
+            margin = F.aggregate(F.zip_with(x, w, lambda a, b: a.cast("double") * b),
+                                 F.lit(b1 - b0), lambda acc, v: acc + v)
+            return F.when(margin > 0, F.lit(self.labels[1])).otherwise(F.lit(self.labels[0])).cast("int")
         best_label = F.lit(self.labels[0])
         best_score = self.score(features, 0)
         for i in range(1, len(self.labels)):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from roadwatch.functions.geo import EARTH_RADIUS_MILES, NYC_BOX, Box, haversine, in_box, parse_geo
 from roadwatch.functions.text import lowercase, strip_commas, word_tokens
 from roadwatch.operators.ranking import top_k
+from roadwatch.operators.sizing import spread_rows, with_fields_once
 
 
 def geotagged(posts: DataFrame, geo: str = "geo") -> DataFrame:
@@ -22,11 +23,8 @@ def with_point(posts: DataFrame, geo: str = "geo") -> DataFrame:
     """Add ``lat``/``lon`` parsed from the geo literal and ``parsed``, true
     when both coordinates were found."""
     point = parse_geo(geo)
-    return (posts.withColumn("_pt", point)
-            .withColumn("lat", F.col("_pt.lat"))
-            .withColumn("lon", F.col("_pt.lon"))
-            .withColumn("parsed", F.col("lat").isNotNull() & F.col("lon").isNotNull())
-            .drop("_pt"))
+    return (with_fields_once(spread_rows(posts), point)
+            .withColumn("parsed", F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
 def located(posts: DataFrame, geo: str = "geo") -> DataFrame:
@@ -64,8 +62,8 @@ def matching_terms(posts: DataFrame, terms: Sequence[str], text: str = "text") -
     """
     tokens = lowercase(word_tokens(text))
     listed = F.array(*[F.lit(t) for t in terms])
-    return (posts.withColumn("_tok", tokens)
-            .withColumn("matched", F.filter(listed, lambda t: F.array_contains(F.col("_tok"), t)))
+    staged = with_fields_once(spread_rows(posts), F.struct(tokens.alias("_tok")))
+    return (staged.withColumn("matched", F.filter(listed, lambda t: F.array_contains(F.col("_tok"), t)))
             .where(F.size("matched") > 0)
             .drop("_tok"))
 

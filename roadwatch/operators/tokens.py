@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from roadwatch.functions.text import feature_sum, lowercase, multi_hot, remove_words, word_tokens
-from roadwatch.operators.sizing import WORD_LIST_LIMIT, broadcast_if_small, word_list
+from roadwatch.functions.text import feature_sum, keep_words, lowercase, multi_hot, remove_words, word_tokens
+from roadwatch.operators.sizing import (WORD_LIST_LIMIT, broadcast_if_small, small_rows, spread_rows,
+                                        with_fields_once, word_list)
 
 
 @dataclass(frozen=True)
@@ -28,41 +29,56 @@ def listed_words(keyword_lists: DataFrame, name: str) -> list[str]:
 def feature_vocabulary(keyword_lists: DataFrame, dictionary: DataFrame | None) -> Vocabulary:
     """The feature vocabulary with its dictionary flags.
 
-    The dictionary is intersected with the (small, broadcast) vocabulary
-    once, instead of filtering every document's tokens by it.
+    The dictionary is intersected with the (small) vocabulary once, in the
+    same job that collects the vocabulary, instead of filtering every
+    document's tokens by it.
     """
     feats = keyword_lists.where(F.col("list") == "features").select("position", "word").distinct()
-    words = word_list(feats, "word", order="position")
     if dictionary is None:
-        return Vocabulary(tuple(words), tuple(True for _ in words))
-    known = {r[0] for r in dictionary.select("word").distinct()
-             .join(F.broadcast(feats.select("word")), "word").collect()}
-    return Vocabulary(tuple(words), tuple(w in known for w in words))
+        flagged = feats.withColumn("in_dictionary", F.lit(True))
+    else:
+        known = dictionary.select("word").distinct().withColumn("in_dictionary", F.lit(True))
+        flagged = feats.join(known, "word", "left")
+    rows = small_rows(flagged.select("position", "word", "in_dictionary"), WORD_LIST_LIMIT, "position")
+    if rows is None:
+        raise ValueError(f"feature vocabulary has more than {WORD_LIST_LIMIT} words")
+    return Vocabulary(tuple(r["word"] for r in rows), tuple(bool(r["in_dictionary"]) for r in rows))
+
+
+def _with_tokens(docs: DataFrame, tokens, name: str) -> DataFrame:
+    # The token array is produced once per row and read as a column by
+    # every later expression (features, filters), never re-derived.
+    return with_fields_once(spread_rows(docs.drop(name) if name in docs.columns else docs),
+                            F.struct(tokens.alias(name)))
 
 
 def with_post_tokens(docs: DataFrame, text: str = "text", name: str = "tokens") -> DataFrame:
     """Alphabetic word tokens of each document."""
-    return docs.withColumn(name, word_tokens(text))
+    return _with_tokens(docs, word_tokens(text), name)
 
 
 def with_clean_tokens(docs: DataFrame, stop_words: Sequence[str], text: str = "text",
                       name: str = "tokens") -> DataFrame:
     """Alphabetic tokens without stop words (matched case-sensitively,
     before lower-casing), then lower-cased."""
-    return docs.withColumn(name, lowercase(remove_words(word_tokens(text), stop_words)))
+    return _with_tokens(docs, lowercase(remove_words(word_tokens(text), stop_words)), name)
 
 
 def keep_dictionary_words(docs: DataFrame, dictionary: DataFrame, key: str = "doc_id",
-                          tokens: str = "tokens") -> DataFrame:
+                          tokens: str = "tokens", limit: int = WORD_LIST_LIMIT) -> DataFrame:
     """Keep only tokens that equal a dictionary word exactly, preserving
     order and repeats; documents left with no token keep an empty list.
 
-    Tokens are exploded with their positions and left-joined to the
-    (distinct, size-checked, broadcast) dictionary, so the document side is
-    never shuffled for the lookup; one shuffle by document regroups them.
+    A dictionary of at most ``limit`` distinct words becomes a hash-set
+    lookup inside each task, with no shuffle.  A larger one is joined
+    instead: tokens are exploded with their positions, left-joined to the
+    dictionary (broadcast when its size allows) and regrouped by document.
     """
-    words = dictionary.select("word").distinct().withColumn("_known", F.lit(True))
-    words = broadcast_if_small(words)
+    words = dictionary.select("word").distinct()
+    listed = small_rows(words, limit)
+    if listed is not None:
+        return docs.withColumn(tokens, keep_words(tokens, [r[0] for r in listed]))
+    words = broadcast_if_small(words.withColumn("_known", F.lit(True)))
     others = [c for c in docs.columns if c not in (key, tokens)]
     exploded = docs.select(key, *others, F.posexplode_outer(tokens).alias("_pos", "word"))
     flagged = exploded.join(words, "word", "left")

@@ -14,7 +14,7 @@ from roadwatch.operators import posts as ps
 from roadwatch.operators import tokens as tk
 from roadwatch.operators.classifier import NaiveBayesModel, evaluate, fit_naive_bayes
 from roadwatch.operators.ranking import with_row_index
-from roadwatch.operators.sizing import word_list
+from roadwatch.operators.sizing import with_fields_once, word_list
 from roadwatch.sources.tables_csv import read_csv, write_labels as write_label_csv
 from roadwatch.session import scratch_path
 from roadwatch.sources.commit import latest_committed
@@ -205,9 +205,15 @@ def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_posts(posts: DataFrame, trained: TrainedClassifier) -> DataFrame:
-    """Add ``prediction`` from the post text, by the corpus token rules."""
+    """Add ``prediction`` from the post text, by the corpus token rules.
+
+    The prediction leaves through a generator, so a later filter on it is
+    not pushed below the caller's own filters (such as the area filter):
+    only rows that pass those are tokenized and scored.
+    """
     feats = featurize(posts, trained.inputs)
-    return feats.withColumn("prediction", trained.model.predict("features")).drop("tokens", "features")
+    scored = with_fields_once(feats, F.struct(trained.model.predict("features").alias("prediction")))
+    return scored.drop("tokens", "features")
 
 
 def classify_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
