@@ -182,7 +182,8 @@ def _holdout(trained: TrainedClassifier) -> DataFrame:
     return test.withColumn("prediction", trained.model.predict("features"))
 
 
-def _accuracy_row(trained: TrainedClassifier) -> DataFrame:
+def accuracy_row(trained: TrainedClassifier) -> DataFrame:
+    """Training and holdout sizes, correct holdout predictions and accuracy."""
     train_rows = trained.labelled.where(~F.col("is_test")).count()
     return evaluate(_holdout(trained)).select(
         F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
@@ -190,13 +191,13 @@ def _accuracy_row(trained: TrainedClassifier) -> DataFrame:
 
 def train_incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy of the classifier trained on the hand labels."""
-    return _accuracy_row(train_classifier(spark, tables_dir))
+    return accuracy_row(train_classifier(spark, tables_dir))
 
 
 def train_on_keyword_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy of a classifier trained on the keyword labels, which
     measures agreement with the keyword rule rather than real detection."""
-    return _accuracy_row(train_classifier(spark, tables_dir, keyword_rule=True))
+    return accuracy_row(train_classifier(spark, tables_dir, keyword_rule=True))
 
 
 def classifier_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
