@@ -51,3 +51,9 @@ def pair_shares(df: DataFrame, left: str, right: str, name: str = "documents") -
     counts = df.groupBy(left, right).agg(F.count(F.lit(1)).alias(name))
     everything = Window.partitionBy()
     return counts.withColumn("share", (F.col(name) / F.sum(name).over(everything)).cast("double"))
+
+
+def attach_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Pair each document with its label by key (for keyless files the key
+    is the line position in file order)."""
+    return docs.join(labels, key)

@@ -14,6 +14,16 @@ from roadwatch.operators.ranking import top_k
 from roadwatch.operators.sizing import spread_rows, with_fields_once
 
 
+def text_and_geo(posts: DataFrame, text: str = "text", geo: str = "geo") -> DataFrame:
+    """The two fields the classifier and the area filter use, keyed by post."""
+    return posts.select("post_id", F.col(text).alias("text"), F.col(geo).alias("geo"))
+
+
+def positive_coordinates(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Coordinates of posts predicted to report an accident, repeats kept."""
+    return scored.where(F.col(prediction) == 1).select("post_id", "lat", "lon")
+
+
 def geotagged(posts: DataFrame, geo: str = "geo") -> DataFrame:
     """Posts whose geo field is present and not empty."""
     return posts.where(F.col(geo).isNotNull() & (F.col(geo) != ""))

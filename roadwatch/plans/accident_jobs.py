@@ -132,3 +132,22 @@ def accidents_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_casualty_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Casualty totals, means and high-casualty counts per weekday."""
     return profile.weekday_totals(_casualties(spark, tables_dir))
+
+
+def accident_profile(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The summary tables of an accident file, by name: its shape, casualty
+    counts before and after the 7 and 20 masks, the scatter points, the time
+    list and the yearly, hourly and weekday tables."""
+    return {
+        "shape": accident_table_shape(spark, tables_dir),
+        "casualty_counts": casualty_value_counts(spark, tables_dir),
+        "masked_7": casualty_counts_masked_7(spark, tables_dir),
+        "masked_20": casualty_counts_masked_20(spark, tables_dir),
+        "vehicles": casualties_vs_vehicles(spark, tables_dir),
+        "severity": casualties_vs_severity(spark, tables_dir),
+        "weekday": casualties_vs_weekday(spark, tables_dir),
+        "time": casualties_by_time(spark, tables_dir),
+        "per_year": accidents_per_year(spark, tables_dir),
+        "per_hour": accidents_by_hour(spark, tables_dir),
+        "weekday_totals": weekday_casualty_totals(spark, tables_dir),
+    }

@@ -235,7 +235,7 @@ def located_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locate_incident_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of likely accident reports inside the New York box."""
-    return located_incidents(spark, tables_dir).select("post_id", "lat", "lon")
+    return ps.positive_coordinates(located_incidents(spark, tables_dir))
 
 
 def incident_posts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,24 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
                       F.when(F.col("b").isin("0", "1"), F.col("b").cast("int")).alias("b"))
 
 
+def read_row_labels(spark: SparkSession, path: str, header: str = "b") -> DataFrame:
+    """A keyless label file: a header line, then one 0 or 1 per corpus line,
+    tied to the corpus by line order.  ``doc_id`` is the 0-based position
+    among the label lines; header lines repeated by appended reruns are not
+    counted.  Values other than 0 and 1 give a null label."""
+    lines = number_lines(read_lines(spark, path), "_line")
+    is_header = F.trim(F.col("value")) == F.lit(header)
+    headers = lines.where(is_header).select("_line")
+    # Repeated headers are few (one per appended rerun); their positions are
+    # a small broadcast list.
+    header_at = F.broadcast(headers.agg(F.collect_list("_line").alias("_h")))
+    data = lines.where(~is_header).join(header_at, how="left")
+    before = F.size(F.filter(F.coalesce("_h", F.array().cast("array<bigint>")), lambda h: h < F.col("_line")))
+    value = F.trim(F.col("value"))
+    return data.select((F.col("_line") - before).alias("doc_id"),
+                       F.when(value.isin("0", "1"), value.cast("int")).alias("b"))
+
+
 def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated place list read by position.
 
