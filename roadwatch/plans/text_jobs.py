@@ -12,7 +12,7 @@ from roadwatch import tables
 from roadwatch.operators import labels as lb
 from roadwatch.operators import posts as ps
 from roadwatch.operators import tokens as tk
-from roadwatch.operators.classifier import NaiveBayesModel, evaluate, fit_naive_bayes
+from roadwatch.operators.classifier import NaiveBayesModel, fit_naive_bayes
 from roadwatch.operators.ranking import with_row_index
 from roadwatch.operators.sizing import with_fields_once, word_list
 from roadwatch.sources.tables_csv import read_csv, write_labels as write_label_csv
@@ -183,10 +183,16 @@ def _holdout(trained: TrainedClassifier) -> DataFrame:
 
 
 def accuracy_row(trained: TrainedClassifier) -> DataFrame:
-    """Training and holdout sizes, correct holdout predictions and accuracy."""
-    train_rows = trained.labelled.where(~F.col("is_test")).count()
-    return evaluate(_holdout(trained)).select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
+    """Training and holdout sizes, correct holdout predictions and accuracy,
+    in one aggregation over the persisted features."""
+    scored = trained.labelled.withColumn(
+        "prediction", F.when(F.col("is_test"), trained.model.predict("features")))
+    counts = scored.agg(
+        F.count_if(~F.col("is_test")).alias("train_rows"),
+        F.count_if(F.col("is_test")).alias("test_rows"),
+        F.count_if(F.col("is_test") & (F.col("prediction") == F.col("label"))).alias("correct"))
+    return counts.withColumn("accuracy", F.when(F.col("test_rows") > 0,
+                                                100.0 * F.col("correct") / F.col("test_rows")))
 
 
 def train_incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,3 +189,15 @@ def test_radius_filter_uses_haversine(spark):
     assert sorted(round(r.lat, 4) for r in out) == [51.5072, 51.6]
     assert all(abs(r.distance_miles - spark.range(1).select(
         haversine(F.lit(51.5072), F.lit(-0.1276), F.lit(r.lat), F.lit(r.lon), 3958.8)).first()[0]) < 1e-9 for r in out)
+
+
+def test_merging_a_batch_equals_upserting_everything(spark):
+    schema = "post_id bigint, collected_at string, favorite_count int, retweet_count int, text string"
+    first = [(1, "2015-01-01 00:00:00", 1, 0, "a"), (2, "2015-01-01 00:00:00", 0, 0, "b")]
+    second = [(1, "2015-01-03 00:00:00", 0, 0, "a2"), (3, "2015-01-02 00:00:00", 0, 0, "c"),
+              (2, "2015-01-01 00:00:00", 0, 0, "b")]
+    cast = lambda rows: spark.createDataFrame(rows, schema).withColumn("collected_at", F.col("collected_at").cast("timestamp"))
+    merged = ps.merge_posts(ps.latest_copy(cast(first)), cast(second))
+    whole = ps.latest_copy(cast(first + second))
+    rows = lambda df: sorted((r.post_id, r.text, r.copies) for r in df.collect())
+    assert rows(merged) == rows(whole) == [(1, "a2", 2), (2, "b", 2), (3, "c", 1)]
