@@ -45,6 +45,12 @@ def accident_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points.select("row_index", "lat", "lon", "lat_cell", "lon_cell")
 
 
+def ingest_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gazetteer places with usable coordinates: id, file line, name exactly
+    as given, coordinates and address parts."""
+    return places.usable_places(_gazetteer(spark, tables_dir)).select(*places.GAZETTEER_COLUMNS)
+
+
 def place_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell-to-place lookup, the last gazetteer line naming each cell."""
     return places.place_per_cell(_gazetteer(spark, tables_dir))
