@@ -32,17 +32,8 @@ def _cube(lat: str, lon: str, side: float):
     return [F.floor(v / side).cast("bigint") for v in (x, y, z)]
 
 
-def nearest_places(positions: DataFrame, gazetteer: DataFrame, max_km: float,
-                   radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """For each distinct (lat, lon) of ``positions``, the gazetteer place
-    with the smallest haversine distance not above ``max_km`` (ties to the
-    lower ``place_id``).  Positions without a place in range are left out."""
-    side = chord_for_distance(max_km, radius_km) * (1 + 1e-9) + 1e-12
-    points = (positions.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .select("lat", "lon").distinct())
-    cx, cy, cz = _cube("lat", "lon", side)
-    points = points.select("lat", "lon", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
-
+def _spread_places(gazetteer: DataFrame, side: float) -> DataFrame:
+    """Each usable place copied into the 27 cubes around its own."""
     places = usable_places(gazetteer).select(
         "place_id", F.col("name").alias("place"), "suburb", "city",
         F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
@@ -53,19 +44,69 @@ def nearest_places(positions: DataFrame, gazetteer: DataFrame, max_km: float,
                       (px + F.col("_o")[0]).alias("cx"),
                       (py + F.col("_o")[1]).alias("cy"),
                       (pz + F.col("_o")[2]).alias("cz")))
-    spread = broadcast_if_small(spread, rows=gazetteer.count() * len(_NEIGHBOURS))
+    return broadcast_if_small(spread, rows=gazetteer.count() * len(_NEIGHBOURS))
+
+
+def _side(max_km: float, radius_km: float) -> float:
+    return chord_for_distance(max_km, radius_km) * (1 + 1e-9) + 1e-12
+
+
+def _with_cube(points: DataFrame, side: float) -> DataFrame:
+    cx, cy, cz = _cube("lat", "lon", side)
+    return points.withColumn("cx", cx).withColumn("cy", cy).withColumn("cz", cz)
+
 
-    candidates = (points.join(spread, ["cx", "cy", "cz"])
+def _best():
+    # The nearest candidate, ties to the lower place id; rows without a
+    # candidate have a null ordering and so never win.
+    found = F.col("place_id").isNotNull()
+    return F.min_by(F.struct(*[F.col(c) for c in PLACE_FIELDS], F.col("distance_km")),
+                    F.when(found, F.struct("distance_km", "place_id")))
+
+
+def nearest_places(positions: DataFrame, gazetteer: DataFrame, max_km: float,
+                   radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """For each distinct (lat, lon) of ``positions``, the gazetteer place
+    with the smallest haversine distance not above ``max_km`` (ties to the
+    lower ``place_id``).  Positions without a place in range are left out."""
+    side = _side(max_km, radius_km)
+    points = (positions.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+              .select("lat", "lon").distinct())
+    candidates = (_with_cube(points, side).join(_spread_places(gazetteer, side), ["cx", "cy", "cz"])
                   .withColumn("distance_km",
                               haversine("lat", "lon", "p_lat", "p_lon", radius_km))
                   .where(F.col("distance_km") <= max_km))
-    best = F.min_by(F.struct(*[F.col(c) for c in PLACE_FIELDS], F.col("distance_km")),
-                    F.struct("distance_km", "place_id"))
-    return (candidates.groupBy("lat", "lon").agg(best.alias("_b"))
+    return (candidates.groupBy("lat", "lon").agg(_best().alias("_b"))
             .select("lat", "lon", *[F.col("_b").getField(c).alias(c) for c in PLACE_FIELDS],
                     F.col("_b.distance_km").alias("distance_km")))
 
 
+def reverse_geocode_keyed(points: DataFrame, gazetteer: DataFrame, max_km: float, key: str,
+                          radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Nearest place within ``max_km`` for points with a unique ``key``.
+
+    One pass: each point is left-joined to the places in its neighbouring
+    cubes, the distance test sits in the join condition, and one
+    aggregation by key keeps the nearest.  No row is dropped; the place
+    columns are null without a position or a place in range.
+    """
+    side = _side(max_km, radius_km)
+    spread = _spread_places(gazetteer, side)
+    staged = _with_cube(points, side)
+    dist = haversine(staged["lat"], staged["lon"], spread["p_lat"], spread["p_lon"], radius_km)
+    cond = ((staged["cx"] == spread["cx"]) & (staged["cy"] == spread["cy"])
+            & (staged["cz"] == spread["cz"]) & (dist <= max_km))
+    joined = (staged.join(spread, cond, "left")
+              .select(*[staged[c] for c in points.columns],
+                      *[spread[c] for c in PLACE_FIELDS],
+                      F.when(spread["place_id"].isNotNull(), dist).alias("distance_km")))
+    others = [c for c in points.columns if c != key]
+    return (joined.groupBy(key)
+            .agg(*[F.first(c).alias(c) for c in others], _best().alias("_b"))
+            .select(key, *others, *[F.col("_b").getField(c).alias(c) for c in PLACE_FIELDS],
+                    F.col("_b.distance_km").alias("distance_km")))
+
+
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float,
                     radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Attach the nearest place within ``max_km`` to every row of

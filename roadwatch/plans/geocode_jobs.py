@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadwatch import tables
 from roadwatch.operators import posts as ps
 from roadwatch.operators.accidents import accident_points
-from roadwatch.operators.geocode import address_line, reverse_geocode
+from roadwatch.operators.geocode import address_line, reverse_geocode, reverse_geocode_keyed
 from roadwatch.plans.text_jobs import predict_posts, train_classifier
 
 
@@ -15,7 +15,7 @@ def reverse_geocode_accidents(spark: SparkSession, tables_dir: str, max_km: floa
     """Every accident with the nearest gazetteer place within ``max_km``."""
     points = accident_points(tables.load(spark, tables_dir, tables.ACCIDENTS)).select("row_index", "lat", "lon")
     gazetteer = tables.load(spark, tables_dir, tables.GAZETTEER)
-    return reverse_geocode(points, gazetteer, max_km).select(
+    return reverse_geocode_keyed(points, gazetteer, max_km, "row_index").select(
         "row_index", "place_id", "place", "suburb", "city", "distance_km")
 
 

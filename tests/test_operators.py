@@ -12,7 +12,7 @@ from roadwatch.operators import accidents as acc
 from roadwatch.operators import labels as lb
 from roadwatch.operators import places, posts as ps
 from roadwatch.operators.classifier import OneClassError, fit_naive_bayes
-from roadwatch.operators.geocode import nearest_places, reverse_geocode
+from roadwatch.operators.geocode import nearest_places, reverse_geocode, reverse_geocode_keyed
 from roadwatch.operators.ranking import top_k, with_row_index
 from roadwatch.operators.tokens import keep_dictionary_words
 
@@ -82,6 +82,21 @@ def test_nearest_place_equals_brute_force(spark, max_km):
     assert got == _brute_nearest(points, gaz, max_km)
 
 
+def test_keyed_nearest_place_equals_brute_force(spark):
+    rnd = random.Random(11)
+    gaz = [(i, i, f"p{i}", rnd.uniform(51.0, 52.0), rnd.uniform(-1.0, 1.0), None, f"c{i}") for i in range(400)]
+    gaz.append((999, 400, "none", None, 0.0, None, None))
+    points = [(k, rnd.uniform(51.0, 52.0), rnd.uniform(-1.0, 1.0)) for k in range(300)]
+    points += [(300, None, 0.5), (301, 51.5, None)]
+    pts = spark.createDataFrame(points, "row_index bigint, lat double, lon double")
+    out = reverse_geocode_keyed(pts, spark.createDataFrame(gaz, GAZ), 2.0, "row_index").collect()
+    assert len(out) == len(points)
+    want = _brute_nearest([(p[1], p[2]) for p in points[:300]], gaz, 2.0)
+    got = {r.row_index: r.place_id for r in out}
+    assert {k: got[k] for k in range(300)} == {k: want[(points[k][1], points[k][2])] for k in range(300)}
+    assert got[300] is None and got[301] is None
+
+
 def test_nearest_place_plan_has_no_cartesian_product(spark):
     g = spark.createDataFrame([(1, 0, "A", 51.5, -0.12, None, None)], GAZ)
     pts = spark.createDataFrame([(51.5, -0.12)], "lat double, lon double")
