@@ -27,12 +27,13 @@ def typed_accidents(raw: DataFrame) -> DataFrame:
             .withColumn("valid_position", F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
-def accident_points(raw: DataFrame) -> DataFrame:
-    """``row_index``, parsed ``lat``/``lon`` and the casualty count only."""
+def accident_points(raw: DataFrame, *extra: str) -> DataFrame:
+    """``row_index``, parsed ``lat``/``lon``, the casualty count and any
+    ``extra`` source columns."""
     return raw.select(INDEX_COLUMN,
                       to_double("latitude").alias("lat"),
                       to_double("longitude").alias("lon"),
-                      to_int("number_of_casualties").alias("casualties"))
+                      to_int("number_of_casualties").alias("casualties"), *extra)
 
 
 def with_cells(df: DataFrame, lat: str = "lat", lon: str = "lon", decimals: int = 2) -> DataFrame:

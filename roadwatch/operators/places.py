@@ -68,6 +68,35 @@ def hotspots(placed: DataFrame) -> DataFrame:
     return ranked.select("rank", "place", "incidents", "lat", "lon", "casualties")
 
 
+def cell_hotspots(placed: DataFrame) -> DataFrame:
+    """Rank grid cells by their number of accidents.
+
+    Unlike :func:`hotspots`, distant places that share a name stay apart.
+    Cells without a place keep a null name; accidents without a position
+    form one group with null cells.  ``rank`` orders by incidents
+    descending, then by cell with nulls first.
+    """
+    # A cell's place id is fixed by the cell, so grouping by it too keeps
+    # the aggregate on fixed-width keys.
+    groups = (placed.groupBy("lat_cell", "lon_cell", "place_id")
+              .agg(F.count(F.lit(1)).alias("incidents"),
+                   F.coalesce(F.sum("casualties"), F.lit(0)).cast("bigint").alias("casualties")))
+    ranked = with_row_index(groups, [F.desc("incidents"), F.asc_nulls_first("lat_cell"),
+                                     F.asc_nulls_first("lon_cell")])
+    return ranked.select("rank", "lat_cell", "lon_cell", "place_id", "incidents", "casualties")
+
+
+def severity_by_place(placed: DataFrame) -> DataFrame:
+    """Accidents per place name split by severity (1 fatal, 2 serious,
+    3 slight); unmatched accidents form the null group."""
+    sev = F.col("accident_severity")
+    return (placed.groupBy("place")
+            .agg(F.count(F.lit(1)).alias("incidents"),
+                 F.count_if(sev == 1).alias("fatal"),
+                 F.count_if(sev == 2).alias("serious"),
+                 F.count_if(sev == 3).alias("slight")))
+
+
 def map_markers(hotspot_rows: DataFrame, threshold: int = 40, large: int = 10,
                 small: int = 3) -> DataFrame:
     """Marker radius per hotspot: ``large`` above ``threshold`` casualties,

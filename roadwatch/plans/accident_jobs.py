@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadwatch import tables
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import places, profile
+from roadwatch.operators.sizing import broadcast_if_small
 
 
 INGESTED_COLUMNS = ["row_index", "accident_index", "lat", "lon", "casualties", "accident_severity",
@@ -21,10 +22,11 @@ def _gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, tables.GAZETTEER)
 
 
-def _placed_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _placed_accidents(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     gazetteer = _gazetteer(spark, tables_dir)
     cells = places.place_per_cell(gazetteer)
-    points = acc.with_cells(acc.accident_points(_accidents(spark, tables_dir)))
+    raw = _accidents(spark, tables_dir)
+    points = acc.with_cells(acc.accident_points(raw, *extra))
     return places.attach_place(points, cells, cell_bound=gazetteer.count())
 
 
@@ -34,6 +36,21 @@ def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.hotspots(_placed_accidents(spark, tables_dir))
 
 
+def hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells ranked by number of accidents, with the place naming each."""
+    gazetteer = _gazetteer(spark, tables_dir)
+    ranked = places.cell_hotspots(_placed_accidents(spark, tables_dir))
+    names = broadcast_if_small(places.place_per_cell(gazetteer).select("place_id", "place"),
+                               rows=gazetteer.count())
+    return ranked.join(names, "place_id", "left").select(
+        "rank", "lat_cell", "lon_cell", "place_id", "place", "incidents", "casualties")
+
+
+def hotspot_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per place name split into fatal, serious and slight."""
+    return places.severity_by_place(_placed_accidents(spark, tables_dir, "accident_severity"))
+
+
 def hotspot_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotspots with the map marker radius (10 above 40 casualties, else 3)."""
     return places.map_markers(hotspots(spark, tables_dir))
