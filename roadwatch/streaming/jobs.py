@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators import archive as ar
+from roadwatch.sources.archive_files import relative_path
+from roadwatch.sources.lines import number_lines
 from roadwatch.operators import posts as ps
 from roadwatch.operators.classifier import NaiveBayesModel
 from roadwatch.operators.tokens import Vocabulary, with_clean_tokens, with_features
@@ -31,11 +33,37 @@ def _start(stream: DataFrame, checkpoint: str, available_now: bool, **sink) -> S
 
 # -- archive ingest ---------------------------------------------------------
 
+def archive_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files under an archive folder tree as a stream of raw lines,
+    tagged with their file and split so each micro-batch can number them.
+
+    Spark's file source skips names that start with ``_`` or ``.``; files
+    stored under such names are taken by the batch archive reader
+    (:func:`roadwatch.sources.archive_files.read_archive_lines`).
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(root).select(F.col("value"), F.col("_metadata.file_path").alias("_file"),
+                                    F.col("_metadata.file_block_start").alias("_block"))
+
+
+def numbered_batch(batch: DataFrame, root: str) -> DataFrame:
+    """``(path, line_no, line)`` for one micro-batch of
+    :func:`archive_file_stream`; a file always arrives whole in one batch,
+    so line numbers restart at 0 in each file."""
+    tagged = batch.withColumn("_mono", F.monotonically_increasing_id())
+    numbered = number_lines(tagged, "line_no", per_file=True)
+    return numbered.select(relative_path("_file", root).alias("path"), "line_no", F.col("value").alias("line"))
+
+
 def archive_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                   exclude_pattern: str | None = None, available_now: bool = True) -> StreamingQuery:
+                   exclude_pattern: str | None = None, available_now: bool = True,
+                   root: str | None = None) -> StreamingQuery:
     """Parse archive lines as they arrive and upsert posts by ``post_id``.
 
-    ``lines`` is a streaming DataFrame of ``(path, line_no, line)``.  Each
+    ``lines`` is a streaming DataFrame of ``(path, line_no, line)``, or the
+    raw stream of :func:`archive_file_stream` when ``root`` is given.  Each
     micro-batch writes its posts, combined per ``post_id`` (first copy by
     path and line, number of copies), as one committed batch of the table's
     change log, and its broken lines to a quarantine table.  Readers merge
@@ -44,6 +72,8 @@ def archive_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, checkp
     ignored.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if root is not None:
+            batch = numbered_batch(batch, root)
         src = batch.where(~F.col("path").rlike(exclude_pattern)) if exclude_pattern else batch
         write_batch(ar.broken_lines(src), quarantine_dir, batch_id)
         posts = ar.flatten_posts(src).select(*ARCHIVE_COLUMNS)

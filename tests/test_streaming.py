@@ -65,3 +65,19 @@ def test_incident_stream_appends_each_row_once(spark, scratch):
     jobs.incident_posts(_stream(spark, schema, landing), model, vocab, [], out, ck).awaitTermination()
     jobs.incident_posts(_stream(spark, schema, landing), model, vocab, [], out, ck).awaitTermination()
     assert sorted(r.post_id for r in jobs.read_incident_posts(spark, out).collect()) == [1, 1]
+
+
+def test_archive_ingest_from_raw_files_across_restart(spark, scratch):
+    root, table, quarantine, ck = (os.path.join(scratch, n) for n in ("in", "table", "q", "ck"))
+    os.makedirs(os.path.join(root, "2017/07/01/00"))
+    with open(os.path.join(root, "2017/07/01/00/a.json"), "w") as f:
+        f.write('{"id": 1, "text": "a", "timestamp_ms": "0"}\nbroken\n')
+    jobs.archive_ingest(jobs.archive_file_stream(spark, root), table, quarantine, ck, root=root).awaitTermination()
+    os.makedirs(os.path.join(root, "2017/07/01/01"))
+    with open(os.path.join(root, "2017/07/01/01/b.json"), "w") as f:
+        f.write('{"id": 2, "text": "b", "timestamp_ms": "0"}\n\n{"id": 1, "text": "a", "timestamp_ms": "0"}\n')
+    jobs.archive_ingest(jobs.archive_file_stream(spark, root), table, quarantine, ck, root=root).awaitTermination()
+    jobs.archive_ingest(jobs.archive_file_stream(spark, root), table, quarantine, ck, root=root).awaitTermination()
+    out = {r.post_id: (r.path, r.line_no, r.copies) for r in jobs.read_archive_table(spark, table).collect()}
+    assert out == {1: ("2017/07/01/00/a.json", 0, 2), 2: ("2017/07/01/01/b.json", 0, 1)}
+    assert [(r.path, r.line_no) for r in jobs.read_quarantine(spark, quarantine).collect()] == [("2017/07/01/00/a.json", 1)]
