@@ -44,6 +44,7 @@ def test_place_names_with_commas_survive_a_file_round_trip(spark, scratch):
 
 
 def test_keyless_label_file_is_tied_by_line_order(spark, scratch):
+    # Made-up label file for the test; "x" is a deliberately bad value.
     with open(os.path.join(scratch, "labels.csv"), "w") as f:
         f.write("b\n1\n0\nb\n1\nx\n")
     out = sorted((r.doc_id, r.b) for r in tc.read_row_labels(spark, os.path.join(scratch, "labels.csv")).collect())
@@ -51,6 +52,7 @@ def test_keyless_label_file_is_tied_by_line_order(spark, scratch):
 
 
 def test_archive_posts_reader(spark, scratch):
+    # Made-up archive records for the test.
     os.makedirs(os.path.join(scratch, "2017/07/01/00"))
     with open(os.path.join(scratch, "2017/07/01/00/a.json"), "w") as f:
         f.write('{"id": 5, "text": "t", "timestamp_ms": "1498867200000", "user": {"id": 2, "screen_name": "s"}, '

@@ -77,6 +77,7 @@ def test_haversine_matches_formula(spark):
 
 
 def test_tokens_drop_mixed_pieces(spark):
+    # Made-up post texts for the test.
     rows = [("#Accident on M25, road-closed! @police",), ("The road's closed. See http://t.co/lane",),
             ("",), (None,)]
     got = _one(spark, text.word_tokens("t"), rows, "t string")

@@ -95,6 +95,7 @@ def test_append_corpus_adds_comma_free_lines_after_existing_ones(spark, scratch)
 
 
 def _archive(root):
+    # Made-up archive lines for the test; one record is deliberately cut off.
     _write(os.path.join(root, "stream/2017/07/01/00/00_000.json"), '{"id": 1, "text": "a"}\n\n{"id": 2, "te\n')
     _write(os.path.join(root, "stream/2017/07/01/00/_01_000.json"), '{"id": 3, "text": "b"}\n')
     _write(os.path.join(root, "stream/2017/07/01/01/02_000.json.bz2"), '{"id": 4, "text": "c"}\n{"id": 1, "text": "a"}\n')

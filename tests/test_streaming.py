@@ -22,6 +22,7 @@ def _stream(spark, schema, folder):
 def test_archive_ingest_upserts_once_across_restart(spark, scratch):
     landing, table, quarantine, ck = (os.path.join(scratch, n) for n in ("in", "table", "q", "ck"))
     schema = jobs.ARCHIVE_LINE_SCHEMA
+    # Made-up archive lines for the test; one record is deliberately cut off.
     _land(spark, [("a/00/x.json", 0, '{"id": 1, "text": "a", "timestamp_ms": "0"}'),
                   ("a/00/x.json", 1, '{"id": 2, "te')], schema, landing, "b0")
     jobs.archive_ingest(_stream(spark, schema, landing), table, quarantine, ck).awaitTermination()
@@ -70,6 +71,7 @@ def test_incident_stream_appends_each_row_once(spark, scratch):
 def test_archive_ingest_from_raw_files_across_restart(spark, scratch):
     root, table, quarantine, ck = (os.path.join(scratch, n) for n in ("in", "table", "q", "ck"))
     os.makedirs(os.path.join(root, "2017/07/01/00"))
+    # Made-up archive files for the test; "broken" is a deliberately bad line.
     with open(os.path.join(root, "2017/07/01/00/a.json"), "w") as f:
         f.write('{"id": 1, "text": "a", "timestamp_ms": "0"}\nbroken\n')
     jobs.archive_ingest(jobs.archive_file_stream(spark, root), table, quarantine, ck, root=root).awaitTermination()
