@@ -26,6 +26,11 @@ def resolve_labels(labels: DataFrame, key: str = "doc_id", value: str = "b") ->
                     (F.col("_lo") != F.col("_hi")).alias("conflict")))
 
 
+def conflicting_labels(labels: DataFrame, key: str = "doc_id", value: str = "b") -> DataFrame:
+    """Documents whose non-null labels disagree, with how many rows each has."""
+    return resolve_labels(labels, key, value).where(F.col("conflict")).select(key, "copies")
+
+
 def agreed_labels(labels: DataFrame, key: str = "doc_id", value: str = "b") -> DataFrame:
     """Resolved labels without the conflicting documents."""
     return resolve_labels(labels, key, value).where(~F.col("conflict")).drop("conflict")

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession, functions as F
 from roadwatch import tables
 from roadwatch.operators import accidents as acc
 from roadwatch.operators import archive as ar
+from roadwatch.operators import labels as lb
+from roadwatch.operators import posts as ps
 from roadwatch.operators.ranking import with_row_index
 from roadwatch.plans import accident_jobs, archive_jobs, text_jobs
 from roadwatch.sources.commit import new_run_path
@@ -43,6 +45,29 @@ def write_ingested_accidents(spark: SparkSession, tables_dir: str, out_dir: str,
     return IngestReport(_parquet(typed, out_dir), _parquet(bad, quarantine_dir))
 
 
+def write_ingested_posts(spark: SparkSession, tables_dir: str, out_dir: str,
+                         quarantine_dir: str) -> IngestReport:
+    """Geotagged posts with parsed coordinates, and apart the geotagged
+    posts whose geo text does not parse into a point."""
+    posts = ps.with_point(ps.geotagged(tables.load(spark, tables_dir, tables.POSTS)))
+    return IngestReport(_parquet(posts.where(F.col("parsed")), out_dir),
+                        _parquet(posts.where(~F.col("parsed")), quarantine_dir))
+
+
+@dataclass(frozen=True)
+class LabelReport:
+    labels: str
+    conflicts: int
+
+
+def write_hand_labels(spark: SparkSession, tables_dir: str, out_dir: str) -> LabelReport:
+    """Agreed hand labels per document, and how many documents carry
+    labels that disagree (those are left out)."""
+    raw = tables.load(spark, tables_dir, tables.CORPUS_LABELS)
+    run = _parquet(lb.agreed_labels(raw), out_dir)
+    return LabelReport(run, lb.conflicting_labels(raw).count())
+
+
 def write_deduplicated_accidents(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """The accident table with one row per accident reference, all columns
     of the first occurrence kept, plus ``copies``."""

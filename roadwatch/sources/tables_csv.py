@@ -86,6 +86,22 @@ def read_posts_csv(spark: SparkSession, path: str, header: list[str] | None = No
     return _typed(raw, POST_COLUMNS)
 
 
+def read_post_fields(spark: SparkSession, path: str, text_pos: int = 24, geo_pos: int = 25,
+                     multiline: bool = True) -> DataFrame:
+    """The text and geo fields of a wide post CSV, picked by position.
+
+    The file is read with its header (every field as text), rows equal to the
+    header are dropped, and ``post_id`` is the file-order position of the
+    row among the posts kept.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+           .csv(path))
+    names = raw.columns
+    kept = drop_header_rows(raw, names).select(F.col(names[text_pos]).alias("text"),
+                                               F.col(names[geo_pos]).alias("geo"))
+    return kept.withColumn("post_id", F.monotonically_increasing_id()).select("post_id", "text", "geo")
+
+
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed label file ``doc_id,b``.  Repeated header lines (left by
     appended reruns) are dropped; ``b`` is null where it is not 0 or 1."""

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadwatch import __main__ as cli
+from roadwatch import tables
 from roadwatch.operators.classifier import NaiveBayesModel
 from roadwatch.plans import archive_jobs, outputs, text_jobs
 from roadwatch.sources.commit import latest_committed
@@ -75,3 +76,20 @@ def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
     cli.main(["run", "accident_table_shape", "--tables", sf0001, "--out", scratch])
     run = capsys.readouterr().out.strip().splitlines()[-1]
     assert spark.read.parquet(run).first().columns == 18
+
+
+def test_posts_with_unparsed_geo_are_quarantined(spark, sf0001, scratch):
+    report = outputs.write_ingested_posts(spark, sf0001, os.path.join(scratch, "p"), os.path.join(scratch, "q"))
+    good, bad = spark.read.parquet(report.table), spark.read.parquet(report.quarantine)
+    assert good.where(~F.col("parsed")).count() == 0 and bad.where(F.col("parsed")).count() == 0
+    assert good.count() + bad.count() == tables.load(spark, sf0001, "posts").where(
+        F.col("geo").isNotNull() & (F.col("geo") != "")).count()
+
+
+def test_hand_labels_report_conflicts(spark, scratch):
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (2, 1), (3, None)], "doc_id bigint, b int")
+    path = os.path.join(scratch, "tables")
+    labels.write.parquet(os.path.join(path, "corpus_labels.parquet"))
+    report = outputs.write_hand_labels(spark, path, os.path.join(scratch, "out"))
+    assert report.conflicts == 1
+    assert [(r.doc_id, r.label, r.copies) for r in spark.read.parquet(report.labels).collect()] == [(2, 1, 2)]

@@ -122,3 +122,12 @@ def test_compaction_leaves_out_its_output_and_reruns(spark, scratch):
     lines = sorted(r.line for r in af.read_compacted(spark, out).collect())
     assert lines == sorted(['{"id": 1, "text": "a"}', "", '{"id": 2, "te', '{"id": 3, "text": "b"}',
                             '{"id": 4, "text": "c"}', '{"id": 1, "text": "a"}'])
+
+
+def test_post_fields_by_position(spark, scratch):
+    header = ",".join(f"c{i}" for i in range(26))
+    # Made-up wide post rows for the test.
+    row = ",".join(["x"] * 24 + ['"Crash, lane closed"', "\"{'coordinates': [40.7, -73.9]}\""])
+    _write(os.path.join(scratch, "posts.csv"), "\n".join([header, row, header, row]) + "\n")
+    out = tc.read_post_fields(spark, os.path.join(scratch, "posts.csv")).collect()
+    assert [(r.text, r.geo) for r in out] == [("Crash, lane closed", "{'coordinates': [40.7, -73.9]}")] * 2
