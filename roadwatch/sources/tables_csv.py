@@ -91,8 +91,8 @@ def read_post_fields(spark: SparkSession, path: str, text_pos: int = 24, geo_pos
     """The text and geo fields of a wide post CSV, picked by position.
 
     The file is read with its header (every field as text), rows equal to the
-    header are dropped, and ``post_id`` is the file-order position of the
-    row among the posts kept.
+    header are dropped, and ``post_id`` is a unique id per kept row, for
+    joining results back to the rows.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
            .csv(path))
