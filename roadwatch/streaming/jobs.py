@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadwatch.operators import archive as ar
-from roadwatch.sources.archive_files import relative_path
-from roadwatch.sources.lines import number_lines
 from roadwatch.operators import posts as ps
 from roadwatch.operators.classifier import NaiveBayesModel
 from roadwatch.operators.tokens import Vocabulary, with_clean_tokens, with_features
+from roadwatch.sources.archive_files import relative_path
+from roadwatch.sources.lines import number_lines
 from roadwatch.streaming.versioned import committed_batches, read_all_batches, write_batch
 
 ARCHIVE_LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -23,12 +23,13 @@ HOURLY_SCHEMA = "hour timestamp, posts bigint, geotagged bigint, late bigint"
 LOCATED_SCHEMA = "post_id bigint, lat double, lon double"
 
 
-def _start(stream: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
+def _writer(stream: DataFrame, checkpoint: str, available_now: bool):
+    """A stream writer with its checkpoint; ``available_now`` processes what
+    has arrived and stops, otherwise a micro-batch runs every 30 seconds."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    for key, value in sink.items():
-        writer = getattr(writer, key)(*value) if isinstance(value, tuple) else getattr(writer, key)(value)
-    return writer.start()
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime="30 seconds")
 
 
 # -- archive ingest ---------------------------------------------------------
@@ -79,7 +80,7 @@ def archive_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, checkp
         posts = ar.flatten_posts(src).select(*ARCHIVE_COLUMNS)
         write_batch(ar.dedupe_posts(posts), table_dir, batch_id)
 
-    return _start(lines, checkpoint, available_now, foreachBatch=merge)
+    return _writer(lines, checkpoint, available_now).foreachBatch(merge).start()
 
 
 def read_archive_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def hourly_post_counts(posts: DataFrame, out_dir: str, checkpoint: str, late_sec
     def save(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
-    return _start(counts, checkpoint, available_now, outputMode="update", foreachBatch=save)
+    return _writer(counts, checkpoint, available_now).outputMode("update").foreachBatch(save).start()
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -150,8 +151,8 @@ def incident_posts(posts: DataFrame, model: NaiveBayesModel, vocabulary: Vocabul
     feats = with_features(with_clean_tokens(inside, stop_words), vocabulary)
     found = (feats.withColumn("prediction", model.predict("features"))
              .where(F.col("prediction") == 1).select("post_id", "lat", "lon"))
-    return _start(found, checkpoint, available_now, outputMode="append", format="parquet",
-                  option=("path", out_dir))
+    return (_writer(found, checkpoint, available_now).outputMode("append")
+            .format("parquet").option("path", out_dir).start())
 
 
 def read_incident_posts(spark: SparkSession, out_dir: str) -> DataFrame:
