@@ -18,8 +18,9 @@ from roadwatch.operators import archive as ar
 from roadwatch.operators import labels as lb
 from roadwatch.operators import posts as ps
 from roadwatch.operators.ranking import with_row_index
-from roadwatch.plans import accident_jobs, archive_jobs, text_jobs
+from roadwatch.plans import accident_jobs, archive_jobs, post_jobs, text_jobs
 from roadwatch.sources.commit import new_run_path
+from roadwatch.sources.lines import append_corpus
 from roadwatch.sources.tables_csv import (write_coordinates, write_csv, write_hotspots, write_labels,
                                           write_map_points)
 
@@ -111,6 +112,18 @@ def write_archive_csv(spark: SparkSession, tables_dir: str, out_dir: str,
     return ArchiveCsvReport(write_csv(posts, out_dir), _parquet(ar.broken_lines(lines), quarantine_dir))
 
 
+def append_day_search(spark: SparkSession, tables_dir: str, corpus_dir: str,
+                      since: str = "2014-12-30 00:00:00", until: str = "2014-12-31 00:00:00") -> str:
+    """Append one day of posts (their latest copies, commas removed) to a
+    corpus folder, one line per post in creation order, without rewriting
+    the corpus files already there."""
+    found = post_jobs.search(tables.load(spark, tables_dir, tables.POSTS), since, until, None, None)
+    # A range-partitioned sort writes one part file per range, and part
+    # files are named by partition index, so path order is creation order.
+    ordered = found.orderBy("created_at", "post_id").select("text")
+    return append_corpus(ordered, corpus_dir)
+
+
 def write_keyword_labels(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Keyword labels as a headed CSV ``doc_id,b``."""
     return write_labels(text_jobs.label_corpus(spark, tables_dir), out_dir)

@@ -148,10 +148,12 @@ def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_gazetteer_tsv(df: DataFrame, out_dir: str) -> str:
-    """Write places as tab-separated lines in ``line_no`` order."""
+    """Write places as tab-separated lines in ``line_no`` order: the sort
+    writes one part file per range, named by partition index, so reading
+    the files in path order gives the lines back in order."""
     line = F.concat_ws("\t", *[F.coalesce(F.col(n).cast("string"), F.lit("")) for n, _ in GAZETTEER_FIELDS])
     out = new_run_path(out_dir)
-    df.orderBy("line_no").select(line.alias("value")).coalesce(1).write.text(out)
+    df.orderBy("line_no").select(line.alias("value")).write.text(out)
     return out
 
 

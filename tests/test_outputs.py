@@ -93,3 +93,15 @@ def test_hand_labels_report_conflicts(spark, scratch):
     report = outputs.write_hand_labels(spark, path, os.path.join(scratch, "out"))
     assert report.conflicts == 1
     assert [(r.doc_id, r.label, r.copies) for r in spark.read.parquet(report.labels).collect()] == [(2, 1, 2)]
+
+
+def test_day_search_appends_after_the_corpus(spark, sf0001, scratch):
+    from roadwatch.plans import post_jobs
+    from roadwatch.sources import lines as ln
+    ln.write_lines(spark.createDataFrame([("existing line",)], "text string"), scratch, files=1)
+    outputs.append_day_search(spark, sf0001, scratch)
+    back = ln.read_corpus(spark, scratch).orderBy("doc_id").collect()
+    found = post_jobs.search_posts(spark, sf0001).orderBy("created_at", "post_id").collect()
+    lines = [p for r in found for p in r.text.replace("\r\n", "\n").replace("\r", "\n").split("\n")]
+    assert back[0].text == "existing line"
+    assert [r.text for r in back[1:]] == lines
