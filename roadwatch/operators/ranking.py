@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from roadwatch.session import checkpoint_root
@@ -23,10 +24,14 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "ra
     to be reproducible.
     """
     checkpoint_root(df.sparkSession)
-    staged = (df.orderBy(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    sorted_rows = (df.orderBy(*order)
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_mono", F.monotonically_increasing_id())
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    # The eager checkpoint counts the rows and then writes them; persisting
+    # first lets the write read the sorted rows instead of sorting again.
+    staged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     starts = (staged.groupBy("_part")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
               .withColumn("_offset", F.coalesce(
