@@ -14,6 +14,15 @@ from roadwatch.operators.ranking import top_k
 from roadwatch.operators.sizing import spread_rows, with_fields_once
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping repeats; a column missing
+    from a batch is null there."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def text_and_geo(posts: DataFrame, text: str = "text", geo: str = "geo") -> DataFrame:
     """The two fields the classifier and the area filter use, keyed by post."""
     return posts.select("post_id", F.col(text).alias("text"), F.col(geo).alias("geo"))

@@ -47,11 +47,15 @@ def staged_scatter(df: DataFrame, x: str, y: str, thresholds: list[int], stage:
     return raw.unionByName(masked)
 
 
+def rank_by_frequency(counts: DataFrame, value: str, count: str) -> DataFrame:
+    """Add ``rank``: 0-based position by count descending, then value."""
+    return with_row_index(counts, [F.desc(count), F.asc_nulls_first(value)])
+
+
 def accidents_per_year(typed: DataFrame) -> DataFrame:
     """Accidents per year text, ranked by count descending then year."""
     counts = typed.groupBy("year").agg(F.count(F.lit(1)).alias("accidents"))
-    return with_row_index(counts, [F.desc("accidents"), F.asc_nulls_first("year")]) \
-        .select("year", "accidents", "rank")
+    return rank_by_frequency(counts, "year", "accidents").select("year", "accidents", "rank")
 
 
 def by_hour(typed: DataFrame) -> DataFrame:

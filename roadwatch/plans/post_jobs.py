@@ -152,5 +152,5 @@ def union_post_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("collected").alias("source"), "post_id", "created_at", "user_id", "text", "geo")
     archived = flatten_posts(tables.load(spark, tables_dir, tables.ARCHIVE_LINES)).select(
         F.lit("archive").alias("source"), "post_id", "created_at", "user_id", "text", "lat", "lon")
-    return collected.unionByName(archived, allowMissingColumns=True).select(
+    return ps.union_batches(collected, archived).select(
         "source", "post_id", "created_at", "user_id", "text", "geo", "lat", "lon")

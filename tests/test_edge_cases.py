@@ -66,3 +66,20 @@ def test_profile_bundle_has_every_table(spark, sf0001):
     tables = accident_jobs.accident_profile(spark, sf0001)
     assert set(tables) >= {"shape", "casualty_counts", "masked_7", "masked_20", "per_year", "weekday_totals"}
     assert tables["masked_7"].agg(F.sum("accidents")).first()[0] == tables["shape"].first().rows
+
+
+def test_archive_records_with_a_caller_schema(spark, scratch):
+    os.makedirs(os.path.join(scratch, "2017/07/01/00"))
+    # Made-up archive lines for the test; the second is deliberately cut off.
+    with open(os.path.join(scratch, "2017/07/01/00/_a.json"), "w") as f:
+        f.write('{"id": 7, "text": "t", "geo": {"coordinates": [1.0, 2.0]}}\n{"id": 8, "te\n')
+    rows = sorted(af.read_archive_records(spark, scratch, "id bigint, text string").collect(),
+                  key=lambda r: r.line_no)
+    assert [(r.line_no, r.record.id if r.record else None) for r in rows] == [(0, 7), (1, None)]
+
+
+def test_union_keeps_repeats_and_fills_missing_columns(spark):
+    a = spark.createDataFrame([(1, "x")], "post_id bigint, geo string")
+    b = spark.createDataFrame([(1, 2.0), (1, 2.0)], "post_id bigint, lat double")
+    out = sorted(((r.post_id, r.geo, r.lat) for r in ps.union_batches(a, b).collect()), key=repr)
+    assert out == sorted([(1, None, 2.0), (1, None, 2.0), (1, "x", None)], key=repr)
