@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from roadwatch.operators.sizing import small_rows
 from roadwatch.sources.commit import new_run_path
 from roadwatch.sources.lines import number_lines, read_lines
 
@@ -29,6 +30,9 @@ POST_COLUMNS = [
     ("place_full_name", "string"), ("text", "string"), ("geo", "string"),
 ]
 
+# Most header lines a keyless label file may repeat (one per appended rerun).
+HEADER_LIMIT = 10_000
+
 # Tab-separated place list, one place per line, no header.
 GAZETTEER_FIELDS = [
     ("place_id", "bigint"), ("name", "string"), ("asciiname", "string"),
@@ -118,15 +122,16 @@ def read_row_labels(spark: SparkSession, path: str, header: str = "b") -> DataFr
     counted.  Values other than 0 and 1 give a null label."""
     lines = number_lines(read_lines(spark, path), "_line")
     is_header = F.trim(F.col("value")) == F.lit(header)
-    headers = lines.where(is_header).select("_line")
     # Repeated headers are few (one per appended rerun); their positions are
-    # a small broadcast list.
-    header_at = F.broadcast(headers.agg(F.collect_list("_line").alias("_h")))
-    data = lines.where(~is_header).join(header_at, how="left")
-    before = F.size(F.filter(F.coalesce("_h", F.array().cast("array<bigint>")), lambda h: h < F.col("_line")))
+    # collected under a size check and inlined into the expression.
+    found = small_rows(lines.where(is_header).select("_line"), HEADER_LIMIT)
+    if found is None:
+        raise ValueError(f"more than {HEADER_LIMIT} header lines in {path}")
+    positions = F.array(*[F.lit(r[0]) for r in found]) if found else F.array().cast("array<bigint>")
+    before = F.size(F.filter(positions, lambda h: h < F.col("_line")))
     value = F.trim(F.col("value"))
-    return data.select((F.col("_line") - before).alias("doc_id"),
-                       F.when(value.isin("0", "1"), value.cast("int")).alias("b"))
+    return lines.where(~is_header).select((F.col("_line") - before).alias("doc_id"),
+                                          F.when(value.isin("0", "1"), value.cast("int")).alias("b"))
 
 
 def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
