@@ -51,8 +51,9 @@ def split_train_test(df: DataFrame, key: str = "doc_id", test: float = 0.33,
 
 
 def pair_shares(df: DataFrame, left: str, right: str, name: str = "documents") -> DataFrame:
-    """Rows per (left, right) pair and their share of all rows.  The share
-    is taken over the grouped table, which has one row per pair."""
+    """Rows per (left, right) pair and their share of all rows, for
+    low-cardinality pairs such as (label, prediction).  The share is taken
+    over the grouped table, which has one row per pair."""
     counts = df.groupBy(left, right).agg(F.count(F.lit(1)).alias(name))
     everything = Window.partitionBy()
     return counts.withColumn("share", (F.col(name) / F.sum(name).over(everything)).cast("double"))
