@@ -141,8 +141,9 @@ def save_incident_model(spark: SparkSession, tables_dir: str, model_dir: str,
     its holdout accuracy."""
     trained = text_jobs.train_classifier(spark, tables_dir, keyword_rule=keyword_rule)
     model_run = trained.model.save(spark, model_dir)
-    accuracy = text_jobs.accuracy_row(trained)
-    return TrainingReport(model_run, _parquet(accuracy, accuracy_dir))
+    accuracy_run = _parquet(text_jobs.accuracy_row(trained), accuracy_dir)
+    trained.release()
+    return TrainingReport(model_run, accuracy_run)
 
 
 def write_located_coordinates(spark: SparkSession, tables_dir: str, out_dir: str) -> str:

@@ -153,6 +153,10 @@ class TrainedClassifier:
     model: NaiveBayesModel
     labelled: DataFrame
 
+    def release(self) -> None:
+        """Drop the persisted training features once nothing reads them."""
+        self.labelled.unpersist()
+
 
 def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool = False) -> TrainedClassifier:
     """Fit the incident classifier on the training split.
