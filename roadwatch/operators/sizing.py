@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 # A broadcast side above this many rows is shuffled instead.
@@ -16,12 +17,16 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
     ``rows`` may pass a known upper bound (for example the row count of the
-    table the side is aggregated from) to skip counting.  Beyond the limit
-    the side is left to a shuffle join, where adaptive execution still
-    splits skewed partitions.
+    table the side is aggregated from) to skip counting.  Without one, the
+    side is persisted and counted, so the join reads the counted rows
+    instead of deriving them from their (possibly large) input again.
+    Beyond the limit the side is left to a shuffle join, where adaptive
+    execution still splits skewed partitions.
     """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
+    if rows is None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.count()
+    return F.broadcast(df) if rows <= limit else df
 
 
 def small_rows(df: DataFrame, limit: int, order: str | None = None) -> list | None:

@@ -34,12 +34,17 @@ def number_lines(tagged: DataFrame, name: str = "line_index", per_file: bool = F
     """
     splits = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    if per_file:
-        order = Window.partitionBy("_file").orderBy("_block")
-    else:
-        order = Window.orderBy("_file", "_block")
-    splits = splits.withColumn("_offset", F.coalesce(
-        F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    before = Window.unboundedPreceding, -1
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(*before)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
+    if not per_file:
+        # Files in path order: one row per file gets the running total of
+        # the files before it.
+        files = splits.groupBy("_file").agg(F.sum("_n").alias("_file_n"))
+        files = files.withColumn("_file_offset", F.coalesce(
+            F.sum("_file_n").over(Window.orderBy("_file").rowsBetween(*before)), F.lit(0)))
+        splits = (splits.join(broadcast_if_small(files.select("_file", "_file_offset")), "_file")
+                  .withColumn("_offset", F.col("_offset") + F.col("_file_offset")))
     starts = broadcast_if_small(splits.select("_file", "_block", "_offset", "_first"))
     numbered = tagged.join(starts, ["_file", "_block"])
     return (numbered.withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first"))
