@@ -13,10 +13,12 @@ an anchor occurrence are neighbours and form a run.
    run, place) and sorted inside each partition.
 2. A suffix with the same run as the one before it repeats an earlier passage
    as a whole.
-3. Where a token is followed by different runs, passages begin or end.  There
-   the first suffix of every run is opened up into its strings, which are
-   compared one by one.  Runs at the edge of a partition are opened as well,
-   which settles matches across partition boundaries.
+3. Where a token stands in different runs, passages begin or end.  A string
+   around the token holds all of the ``SIDE`` bytes to its left or to its right,
+   so only runs that agree on one side can share one.  The first suffix of such
+   runs is opened up into its strings, which are compared one by one.  Runs at
+   the edge of a partition are opened as well, which settles matches across
+   partition boundaries.
 
 A passage shared by many documents spreads over several partitions, since the
 place is part of the sort key.
@@ -35,8 +37,13 @@ from roadwatch.llm.common import stored
 LENGTH = 100
 TOKEN = 36
 WINDOWS = LENGTH - TOKEN + 1  # tokens inside a string
+SIDE = (LENGTH - TOKEN) // 2
 POSITION_BITS = np.uint64(31)
-SUFFIX = "token bigint, run bigint, doc_id bigint, first int, strings int"
+# ``place`` packs the first string of a run (31 bits), its number of strings (7)
+# and a 12-bit hash of either side of the token, 0 where the text ends first.
+SUFFIX = "token bigint, run bigint, doc_id bigint, place bigint"
+STRING = "string bigint, doc_id bigint, start int"
+FOUND = "doc_id bigint, first int, strings int, open boolean"
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE_VALUES = _RANDOM.integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,8 +78,14 @@ class Hashes:
         return _mixed((self.sums[end] - self.sums[start]) * self.inverse[:len(self.sums)][start])
 
 
+def _side_hash(hashes: Hashes, start: np.ndarray, size: int) -> np.ndarray:
+    inside = (start >= 0) & (start + SIDE <= size)
+    start = np.where(inside, start, 0)
+    return np.where(inside, (hashes.of(start, start + SIDE) % np.uint64(4095)).astype(np.int64) + 1, 0)
+
+
 def suffixes(text: bytes) -> tuple[np.ndarray, ...]:
-    """Token, run, first string and number of strings for every anchor."""
+    """Token, run and place for every anchor of a text of LENGTH bytes or more."""
     n = len(text) - LENGTH + 1  # strings
     hashes = Hashes(text)
     tokens = hashes.of(slice(0, n + WINDOWS - 1), slice(TOKEN, None))
@@ -87,7 +100,9 @@ def suffixes(text: bytes) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     strings = np.diff(first, append=n)
     run = hashes.of(first, first + strings - 1 + LENGTH)
-    return tokens[anchor[first]].view(np.int64), run.view(np.int64), first, strings
+    at = anchor[first]
+    sides = _side_hash(hashes, at - SIDE, len(text)) << 12 | _side_hash(hashes, at + TOKEN, len(text))
+    return tokens[at].view(np.int64), run.view(np.int64), first << 31 | strings << 24 | sides
 
 
 def _frame(names: str, columns: list[list]) -> pd.DataFrame:
@@ -97,13 +112,13 @@ def _frame(names: str, columns: list[list]) -> pd.DataFrame:
 def _list_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):  # bounds the rows that leave at once
-            columns: list[list] = [[] for _ in range(5)]
+            columns: list[list] = [[] for _ in range(4)]
             for doc_id, text in zip(batch["doc_id"][at:at + 500], batch["text"][at:at + 500]):
                 if text and len(data := text.encode()) >= LENGTH:
-                    token, run, first, strings = suffixes(data)
-                    for column, values in zip(columns, (token, run, np.full(len(token), doc_id), first, strings)):
+                    token, run, place = suffixes(data)
+                    for column, values in zip(columns, (token, run, np.full(len(token), doc_id), place)):
                         column.append(values)
-            yield _frame("token run doc_id first strings", columns)
+            yield _frame("token run doc_id place", columns)
 
 
 def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,9 +129,16 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     """
     held, repeats_seen, first_token = None, None, True
 
+    def result(rows: pd.DataFrame, to_open: bool) -> pd.DataFrame:
+        place = rows["place"].to_numpy()
+        return pd.DataFrame({"doc_id": rows["doc_id"], "first": place >> 31, "strings": place >> 24 & 127, "open": to_open})
+
     def opened(rows: pd.DataFrame, at_edge: bool) -> pd.DataFrame:
-        shared = rows["token"].duplicated(keep=False) | at_edge
-        return rows[shared].assign(open=True)
+        chosen, place = np.full(len(rows), at_edge), rows["place"].to_numpy()
+        for side in () if at_edge else (place >> 12 & 4095, place & 4095):
+            key = pd.DataFrame({"token": rows["token"].to_numpy(), "side": side})
+            chosen |= (side > 0) & key.duplicated(keep=False).to_numpy()
+        return result(rows[chosen], True)
 
     for batch in batches:
         if not len(batch):
@@ -126,7 +148,7 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         if repeats_seen is not None:
             same.iloc[0] = tuple(key.iloc[0]) == repeats_seen
         repeats_seen = tuple(key.iloc[-1])
-        yield batch[same].assign(open=False)
+        yield result(batch[same], False)
         heads = batch[~same]
         heads = heads if held is None else pd.concat([held, heads])
         if not len(heads):
@@ -154,6 +176,7 @@ def _open_runs(first: pd.Series, strings: pd.Series, text: pd.Series) -> Iterato
 
 def _list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        batch = batch[batch["first"].notna()]
         for at in range(0, len(batch), 100):
             part = batch[at:at + 100]
             columns: list[list] = [[], [], []]
@@ -163,22 +186,33 @@ def _list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _frame("string doc_id start", columns)
 
 
+def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places of strings that equal the one before them in sorted order."""
+    before = None
+    for batch in batches:
+        if len(batch):
+            string = batch["string"].to_numpy()
+            same = np.append(string[0] == before, string[1:] == string[:-1])
+            before = string[-1]
+            yield batch.loc[same, ["doc_id", "start"]]
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """``doc_id`` and arrays ``starts`` and ``ends`` of byte ranges that repeat
     an earlier passage; ranges may overlap.  ``docs`` has ``doc_id`` and
     ``text``, and ids are unique."""
-    order = ["token", "run", "doc_id", "first"]
+    order = ["token", "run", "doc_id", "place"]
     sorted_suffixes = docs.mapInPandas(_list_suffixes, SUFFIX).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(sorted_suffixes.mapInPandas(_compare_neighbours, SUFFIX + ", open boolean"), "repeated-suffixes")
+    found = stored(sorted_suffixes.mapInPandas(_compare_neighbours, FOUND), "repeated-suffixes")
     runs = found.filter("open").groupBy("doc_id").agg(F.collect_list("first").alias("first"),
                                                       F.collect_list("strings").alias("strings"))
-    strings = stored(docs.join(runs, "doc_id").mapInPandas(
-        _list_strings, "string bigint, doc_id bigint, start int"), "open-strings")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("earliest"),
-                                             F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = strings.join(earliest, "string").filter(F.struct("doc_id", "start") > F.col("earliest"))
+    # A left join like the one that cuts the texts, so that both read one
+    # shuffle of the texts.
+    strings = docs.join(runs, "doc_id", "left").mapInPandas(_list_strings, STRING)
+    later = strings.repartition("string").sortWithinPartitions("string", "doc_id", "start").mapInPandas(
+        _repeated_strings, "doc_id bigint, start int")
     pieces = found.filter("NOT open").select("doc_id", F.col("first").alias("start"), "strings").union(
-        later.select("doc_id", "start", F.lit(1)))
+        later.withColumn("strings", F.lit(1)))
     return pieces.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list(
         F.col("start") + F.col("strings") - 1 + LENGTH).alias("ends"))
 
@@ -201,7 +235,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole.  Cuts may fall inside a character, so ``kept`` is binary.
     """
     docs = docs.select("doc_id", "text")
-    stretches = stored(repeated_stretches(docs), "repeated-stretches")
+    stretches = repeated_stretches(docs)
 
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = [_kept(*row) for row in zip(text, starts, ends)]
