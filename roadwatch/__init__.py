@@ -1,6 +1,6 @@
 """roadwatch: road-incident analytics on Apache Spark.
 
-The package ranks accident hotspots from official accident records and a
+The package ranks accident places from official accident records and a
 place gazetteer, profiles casualties, reverse-geocodes points offline, and
 finds likely accident reports among geotagged social posts with a keyword
 vocabulary and a Gaussian naive Bayes classifier.  Every operator is a plain

@@ -1,7 +1,7 @@
 """Command line: run one job over a table folder and write its result.
 
     python -m roadwatch list
-    python -m roadwatch run hotspots --tables /data/tables --out /data/out/hotspots [--format csv]
+    python -m roadwatch run ranked_places --tables /data/tables --out /data/out/ranked_places [--format csv]
 
 The result is written as a new committed run folder under ``--out``.
 """

@@ -57,7 +57,7 @@ def parse_geo(c: Column | str) -> Column:
     text = F.regexp_replace(text, r"\bTrue\b", "true")
     text = F.regexp_replace(text, r"\bFalse\b", "false")
     coords = F.from_json(text, "coordinates array<double>").getField("coordinates")
-    ok = F.coalesce(F.size(coords) >= 2, F.lit(False))
+    ok = F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
     return F.struct(F.when(ok, F.get(coords, 0)).alias("lat"),
                     F.when(ok, F.get(coords, 1)).alias("lon"))
 

@@ -58,14 +58,6 @@ def remove_words(tokens: Column | str, words: Sequence[str]) -> Column:
     return F.filter(_col(tokens), lambda t: ~t.isin(*words))
 
 
-def keep_words(tokens: Column | str, words: Sequence[str]) -> Column:
-    """Keep only tokens equal to one of ``words`` (exact, case-sensitive),
-    order and repeats preserved."""
-    if not words:
-        return F.filter(_col(tokens), lambda t: F.lit(False))
-    return F.filter(_col(tokens), lambda t: t.isin(*words))
-
-
 def lowercase(tokens: Column | str) -> Column:
     """Lower-case every token."""
     return F.transform(_col(tokens), lambda t: F.lower(t))

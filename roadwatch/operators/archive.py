@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.operators.sizing import broadcast_if_small, spread_rows, with_fields_once
 
-ARCHIVE_SCHEMA = (
-    "id bigint, text string, lang string, timestamp_ms string, created_at string, "
-    "user struct<id: bigint, screen_name: string>, "
-    "geo struct<coordinates: array<double>>, "
-    "entities struct<hashtags: array<struct<text: string>>>, "
-    "delete struct<status: struct<id: bigint>>"
+ARCHIVE_FIELDS = (
+    "id: bigint, text: string, lang: string, timestamp_ms: string, created_at: string, "
+    "user: struct<id: bigint, screen_name: string>, "
+    "geo: struct<coordinates: array<double>>, "
+    "entities: struct<hashtags: array<struct<text: string>>>, "
+    "delete: struct<status: struct<id: bigint>>"
 )
 # The hour folder of a path such as .../2017/07/01/13/file.json.
 HOUR_FOLDER_PATTERN = r"(^|/)[0-9]{4}/[0-9]{2}/[0-9]{2}/([0-9]{2})/[^/]+$"
@@ -30,7 +30,10 @@ POST_COLUMNS = ["path", "line_no", "post_id", "created_at", "user_id", "screen_n
 
 def parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_j``, the line parsed with the archive schema, and ``kind``."""
-    j = F.from_json(F.col(line), ARCHIVE_SCHEMA)
+    # Read as the only element of an array: two records fused on one line, or
+    # anything after the record, then fail to parse.
+    records = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), f"array<struct<{ARCHIVE_FIELDS}>>")
+    j = F.when(F.size(records) == 1, F.get(records, 0))
     kind = (F.when(F.col(line).rlike(r"^\s*$"), "empty")
             .when(j.getField("id").isNotNull() & j.getField("text").isNotNull(), "post")
             .when(j.getField("delete").isNotNull(), "delete")

@@ -1,4 +1,4 @@
-"""Gazetteer places: cell lookup, place attachment and hotspot ranking."""
+"""Gazetteer places: cell lookup, place attachment and place ranking."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def attach_place(points: DataFrame, cells: DataFrame, cell_bound: int | None = N
     return points.join(lookup, ["lat_cell", "lon_cell"], "left")
 
 
-def hotspots(placed: DataFrame) -> DataFrame:
+def ranked_places(placed: DataFrame) -> DataFrame:
     """Rank places by their number of accidents.
 
     Groups are place **names** (distant cells sharing a name merge), and all
@@ -68,10 +68,10 @@ def hotspots(placed: DataFrame) -> DataFrame:
     return ranked.select("rank", "place", "incidents", "lat", "lon", "casualties")
 
 
-def cell_hotspots(placed: DataFrame) -> DataFrame:
+def cell_ranked_places(placed: DataFrame) -> DataFrame:
     """Rank grid cells by their number of accidents.
 
-    Unlike :func:`hotspots`, distant places that share a name stay apart.
+    Unlike :func:`ranked_places`, distant places that share a name stay apart.
     Cells without a place keep a null name; accidents without a position
     form one group with null cells.  ``rank`` orders by incidents
     descending, then by cell with nulls first.
@@ -97,11 +97,11 @@ def severity_by_place(placed: DataFrame) -> DataFrame:
                  F.count_if(sev == 3).alias("slight")))
 
 
-def map_markers(hotspot_rows: DataFrame, threshold: int = 40, large: int = 10,
+def map_markers(ranked_rows: DataFrame, threshold: int = 40, large: int = 10,
                 small: int = 3) -> DataFrame:
-    """Marker radius per hotspot: ``large`` above ``threshold`` casualties,
+    """Marker radius per ranked place: ``large`` above ``threshold`` casualties,
     otherwise (null included) ``small``."""
-    return hotspot_rows.withColumn(
+    return ranked_rows.withColumn(
         "radius", F.when(F.col("casualties") > threshold, large).otherwise(small).cast("int"))
 
 

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from roadwatch.functions.text import feature_sum, keep_words, lowercase, multi_hot, remove_words, word_tokens
-from roadwatch.operators.sizing import (WORD_LIST_LIMIT, broadcast_if_small, small_rows, spread_rows,
-                                        with_fields_once, word_list)
+from roadwatch.functions.text import feature_sum, lowercase, multi_hot, remove_words, word_tokens
+from roadwatch.operators.sizing import WORD_LIST_LIMIT, small_rows, spread_rows, with_fields_once, word_list
 
 
 @dataclass(frozen=True)
@@ -64,29 +63,22 @@ def with_clean_tokens(docs: DataFrame, stop_words: Sequence[str], text: str = "t
     return _with_tokens(docs, lowercase(remove_words(word_tokens(text), stop_words)), name)
 
 
-def keep_dictionary_words(docs: DataFrame, dictionary: DataFrame, key: str = "doc_id",
-                          tokens: str = "tokens", limit: int = WORD_LIST_LIMIT) -> DataFrame:
+def keep_dictionary_words(docs: DataFrame, dictionary: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Keep only tokens that equal a dictionary word exactly, preserving
     order and repeats; documents left with no token keep an empty list.
 
-    A dictionary of at most ``limit`` distinct words becomes a hash-set
-    lookup inside each task, with no shuffle.  A larger one is joined
-    instead: tokens are exploded with their positions, left-joined to the
-    dictionary (broadcast when its size allows) and regrouped by document.
+    Tokens are listed with their positions, joined to the dictionary (Spark
+    picks a broadcast or a shuffle by its size) and regrouped by row, so rows
+    that share a key stay apart and every dictionary takes the same path.
     """
-    words = dictionary.select("word").distinct()
-    listed = small_rows(words, limit)
-    if listed is not None:
-        return docs.withColumn(tokens, keep_words(tokens, [r[0] for r in listed]))
-    words = broadcast_if_small(words.withColumn("_known", F.lit(True)))
-    others = [c for c in docs.columns if c not in (key, tokens)]
-    exploded = docs.select(key, *others, F.posexplode_outer(tokens).alias("_pos", "word"))
-    flagged = exploded.join(words, "word", "left")
+    words = dictionary.select("word").distinct().withColumn("_known", F.lit(True))
+    others = [c for c in docs.columns if c != tokens]
+    listed = docs.withColumn("_row", F.monotonically_increasing_id()).select(
+        "_row", *others, F.posexplode_outer(tokens).alias("_pos", "word"))
     kept = F.when(F.col("_known"), F.struct(F.col("_pos"), F.col("word")))
-    regrouped = (flagged.groupBy(key)
-                 .agg(*[F.first(c).alias(c) for c in others],
-                      F.array_sort(F.collect_list(kept)).alias("_kept")))
-    return regrouped.select(key, *others, F.transform("_kept", lambda s: s["word"]).alias(tokens))
+    regrouped = (listed.join(words, "word", "left").groupBy("_row")
+                 .agg(*[F.any_value(c).alias(c) for c in others], F.array_sort(F.collect_list(kept)).alias("_kept")))
+    return regrouped.withColumn(tokens, F.transform("_kept", lambda s: s["word"])).select(*docs.columns)
 
 
 def with_features(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens",

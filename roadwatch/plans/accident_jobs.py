@@ -30,30 +30,30 @@ def _placed_accidents(spark: SparkSession, tables_dir: str, *extra: str) -> Data
     return places.attach_place(points, cells, cell_bound=gazetteer.count())
 
 
-def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places ranked by number of accidents, with casualty totals and a
     representative point; unmatched accidents form one null-place group."""
-    return places.hotspots(_placed_accidents(spark, tables_dir))
+    return places.ranked_places(_placed_accidents(spark, tables_dir))
 
 
-def hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cells ranked by number of accidents, with the place naming each."""
     gazetteer = _gazetteer(spark, tables_dir)
-    ranked = places.cell_hotspots(_placed_accidents(spark, tables_dir))
+    ranked = places.cell_ranked_places(_placed_accidents(spark, tables_dir))
     names = broadcast_if_small(places.place_per_cell(gazetteer).select("place_id", "place"),
                                rows=gazetteer.count())
     return ranked.join(names, "place_id", "left").select(
         "rank", "lat_cell", "lon_cell", "place_id", "place", "incidents", "casualties")
 
 
-def hotspot_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_place_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accidents per place name split into fatal, serious and slight."""
     return places.severity_by_place(_placed_accidents(spark, tables_dir, "accident_severity"))
 
 
-def hotspot_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hotspots with the map marker radius (10 above 40 casualties, else 3)."""
-    return places.map_markers(hotspots(spark, tables_dir))
+def ranked_place_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked places with the map marker radius (10 above 40 casualties, else 3)."""
+    return places.map_markers(ranked_places(spark, tables_dir))
 
 
 def accident_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

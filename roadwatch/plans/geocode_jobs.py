@@ -39,7 +39,7 @@ def reverse_geocode_posts(spark: SparkSession, tables_dir: str, max_km: float =
 
 def incident_posts_by_place(spark: SparkSession, tables_dir: str, max_km: float = 2.0) -> DataFrame:
     """Classifier-positive posts per nearest place, beside the accident
-    hotspots; posts with no place in range form the null group."""
+    ranked places; posts with no place in range form the null group."""
     trained = train_classifier(spark, tables_dir)
     scored = predict_posts(_geocoded_posts(spark, tables_dir, max_km), trained)
     positive = scored.where(F.col("prediction") == 1)

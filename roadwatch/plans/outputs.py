@@ -21,7 +21,7 @@ from roadwatch.operators.ranking import with_row_index
 from roadwatch.plans import accident_jobs, archive_jobs, post_jobs, text_jobs
 from roadwatch.sources.commit import new_run_path
 from roadwatch.sources.lines import append_corpus
-from roadwatch.sources.tables_csv import (write_coordinates, write_csv, write_hotspots, write_labels,
+from roadwatch.sources.tables_csv import (write_coordinates, write_csv, write_ranked_places, write_labels,
                                           write_map_points)
 
 
@@ -75,9 +75,9 @@ def write_deduplicated_accidents(spark: SparkSession, tables_dir: str, out_dir:
     return _parquet(acc.dedupe_accidents(tables.load(spark, tables_dir, tables.ACCIDENTS)), out_dir)
 
 
-def write_hotspot_file(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Ranked hotspots as a headed CSV."""
-    return write_hotspots(accident_jobs.hotspots(spark, tables_dir), out_dir)
+def write_ranked_place_file(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Ranked places as a headed CSV."""
+    return write_ranked_places(accident_jobs.ranked_places(spark, tables_dir), out_dir)
 
 
 @dataclass(frozen=True)

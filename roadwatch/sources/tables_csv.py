@@ -63,20 +63,21 @@ def _typed(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
 
 
 def _read_headed_csv(spark: SparkSession, path: str, layout: list[tuple[str, str]],
-                     multiline: bool) -> DataFrame:
-    raw = (spark.read.schema(_string_schema([n for n, _ in layout]))
-           .option("header", True).option("escape", '"').option("multiLine", multiline)
-           .option("mode", "PERMISSIVE").csv(path))
-    return raw
+                     multiline: bool, header: list[str] | None) -> DataFrame:
+    """The fields as text, without rows equal to ``header`` (by default the
+    file's first line)."""
+    reader = (spark.read.schema(_string_schema([n for n, _ in layout])).option("escape", '"')
+              .option("multiLine", multiline).option("mode", "PERMISSIVE"))
+    first = header or reader.option("header", False).csv(path).first()
+    raw = reader.option("header", True).csv(path)
+    return drop_header_rows(raw, list(first)) if first else raw
 
 
 def read_accidents_csv(spark: SparkSession, path: str, header: list[str] | None = None) -> DataFrame:
     """The accident CSV as a typed table.  The leading unnamed index column
     becomes ``row_index``; repeated header rows are dropped; text fields
     (coordinates, casualties, dates) stay text for the parsing operators."""
-    raw = _read_headed_csv(spark, path, ACCIDENT_COLUMNS, multiline=False)
-    if header is not None:
-        raw = drop_header_rows(raw, header)
+    raw = _read_headed_csv(spark, path, ACCIDENT_COLUMNS, multiline=False, header=header)
     return _typed(raw, ACCIDENT_COLUMNS)
 
 
@@ -84,9 +85,7 @@ def read_posts_csv(spark: SparkSession, path: str, header: list[str] | None = No
                    multiline: bool = True) -> DataFrame:
     """Collected posts from quoted CSV whose text may hold commas, doubled
     quotes and line breaks; repeated header rows are dropped."""
-    raw = _read_headed_csv(spark, path, POST_COLUMNS, multiline=multiline)
-    if header is not None:
-        raw = drop_header_rows(raw, header)
+    raw = _read_headed_csv(spark, path, POST_COLUMNS, multiline=multiline, header=header)
     return _typed(raw, POST_COLUMNS)
 
 
@@ -166,7 +165,9 @@ def write_csv(df: DataFrame, out_dir: str, files: int | None = None) -> str:
     """Write a headed, quoted CSV folder as a new committed run."""
     out = new_run_path(out_dir)
     data = df.coalesce(files) if files else df
-    data.write.option("header", True).option("escape", '"').csv(out)
+    # Spark trims texts when it writes unless told otherwise.
+    (data.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(out))
     return out
 
 
@@ -182,9 +183,9 @@ def write_labels(labels: DataFrame, out_dir: str) -> str:
     return write_csv(labels.select("doc_id", F.col("label").alias("b")), out_dir)
 
 
-def write_hotspots(hotspot_rows: DataFrame, out_dir: str) -> str:
-    """Ranked hotspots as a headed CSV with the 0-based rank first."""
-    return write_csv(hotspot_rows.select("rank", "place", "incidents", "lat", "lon", "casualties"),
+def write_ranked_places(ranked_rows: DataFrame, out_dir: str) -> str:
+    """Ranked places as a headed CSV with the 0-based rank first."""
+    return write_csv(ranked_rows.select("rank", "place", "incidents", "lat", "lon", "casualties"),
                      out_dir)
 
 
@@ -199,7 +200,7 @@ def write_map_points(points: DataFrame, out_dir: str) -> str:
 
 
 def read_map_points(spark: SparkSession, path: str) -> DataFrame:
-    """Map points or hotspots read back by the column names ``lat`` and ``lon``."""
+    """Map points or ranked places read back by the column names ``lat`` and ``lon``."""
     df = spark.read.option("header", True).option("escape", '"').csv(path)
     return df.withColumn("lat", F.col("lat").try_cast("double")).withColumn(
         "lon", F.col("lon").try_cast("double"))

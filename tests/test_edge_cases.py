@@ -38,7 +38,7 @@ def test_no_located_post_gives_an_empty_typed_result(spark):
 def test_place_names_with_commas_survive_a_file_round_trip(spark, scratch):
     rows = spark.createDataFrame([(0, 'St Mary\'s, "Upper"', 3, 51.5, -0.1, 4)],
                                  "rank bigint, place string, incidents bigint, lat double, lon double, casualties bigint")
-    tc.write_hotspots(rows, scratch)
+    tc.write_ranked_places(rows, scratch)
     back = tc.read_map_points(spark, latest_committed(spark, scratch)).first()
     assert back.place == 'St Mary\'s, "Upper"' and back.lat == 51.5
 

@@ -33,7 +33,7 @@ def test_unmatched_accidents_share_one_null_group(spark):
         [(0, 51.5001, -0.1201, 2), (1, None, -0.12, 1), (2, 40.0, -70.0, None), (3, 53.001, -1.001, 4)],
         "row_index bigint, lat double, lon double, casualties int")
     placed = places.attach_place(acc.with_cells(pts), places.place_per_cell(g))
-    out = {r.place: r for r in places.hotspots(placed).collect()}
+    out = {r.place: r for r in places.ranked_places(placed).collect()}
     assert out["A"].incidents == 2 and out["A"].casualties == 6
     assert out[None].incidents == 2 and out[None].casualties == 1
     assert [r.rank for r in sorted(out.values(), key=lambda r: r.rank)] == [0, 1]
@@ -44,7 +44,7 @@ def test_representative_point_is_the_first_row_even_when_null(spark):
     pts = spark.createDataFrame([(5, None, -0.12, 1), (7, 51.5, -0.12, 1)],
                                 "row_index bigint, lat double, lon double, casualties int")
     placed = places.attach_place(acc.with_cells(pts), places.place_per_cell(g))
-    null_group = [r for r in places.hotspots(placed).collect() if r.place is None][0]
+    null_group = [r for r in places.ranked_places(placed).collect() if r.place is None][0]
     assert null_group.lat is None and null_group.lon == -0.12
 
 
@@ -190,6 +190,21 @@ def test_dictionary_filter_keeps_order_repeats_and_empty_documents(spark):
     assert out == {1: ["road", "road", "Road"], 2: [], 3: []}
 
 
+def test_large_dictionary_keeps_rows_that_share_a_key_apart(spark):
+    docs = spark.createDataFrame([(1, ["road", "w7", "x"]), (1, ["lane"]), (2, None)], "doc_id bigint, tokens array<string>")
+    words = spark.range(200_000).select(F.concat(F.lit("w"), "id").alias("word")).union(
+        spark.createDataFrame([("road",), ("lane",)], "word string"))
+    out = sorted((r.doc_id, r.tokens) for r in keep_dictionary_words(docs, words).collect())
+    assert out == [(1, ["lane"]), (1, ["road", "w7"]), (2, [])]
+
+
+def test_fused_and_trailing_archive_records_are_broken(spark):
+    from roadwatch.operators.archive import parsed
+    post = '{"id": 1, "text": "a"}'
+    lines = spark.createDataFrame([(post,), (post + post,), (post + " junk",), (" ",), (post[:9],)], "line string")
+    assert [r.kind for r in parsed(lines.coalesce(1)).select("line", "kind").collect()].count("broken") == 3
+
+
 def test_search_range_is_half_open(spark):
     rows = [(1, "2014-12-24 00:00:00"), (2, "2015-01-02 00:00:00"), (3, "2014-12-31 12:00:00")]
     df = spark.createDataFrame(rows, "post_id bigint, created_at string").withColumn(

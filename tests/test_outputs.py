@@ -72,7 +72,7 @@ def test_labels_rerun_replaces(spark, sf0001, scratch):
 
 
 def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
-    assert "hotspots" in cli.jobs() and "train_classifier" not in cli.jobs()
+    assert "ranked_places" in cli.jobs() and "train_classifier" not in cli.jobs()
     cli.main(["run", "accident_table_shape", "--tables", sf0001, "--out", scratch])
     run = capsys.readouterr().out.strip().splitlines()[-1]
     assert spark.read.parquet(run).first().columns == 18

@@ -7,8 +7,8 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hotspots_run_without_python_or_cartesian_products(spark, sf0001):
-    plan = _plan(accident_jobs.hotspots(spark, sf0001))
+def test_ranked_places_run_without_python_or_cartesian_products(spark, sf0001):
+    plan = _plan(accident_jobs.ranked_places(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert node not in plan
 

@@ -25,20 +25,20 @@ def _frames(spark, accidents, gazetteer):
     return pts, gaz
 
 
-def _hotspot_rows(pts, gaz):
+def _ranked_rows(pts, gaz):
     placed = places.attach_place(acc.with_cells(pts), places.place_per_cell(gaz))
-    return sorted((r["rank"], r.place, r.incidents, r.lat, r.lon, r.casualties) for r in places.hotspots(placed).collect())
+    return sorted((r["rank"], r.place, r.incidents, r.lat, r.lon, r.casualties) for r in places.ranked_places(placed).collect())
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(accident, min_size=1, max_size=60), st.lists(place, min_size=1, max_size=30))
-def test_hotspots_keep_totals_and_ignore_partitioning(spark, accidents, gazetteer):
+def test_ranked_places_keep_totals_and_ignore_partitioning(spark, accidents, gazetteer):
     pts, gaz = _frames(spark, accidents, gazetteer)
-    rows = _hotspot_rows(pts, gaz)
+    rows = _ranked_rows(pts, gaz)
     assert sum(r[2] for r in rows) == len(accidents)
     assert sum(r[5] for r in rows) == sum(c for _, _, c in accidents if c is not None)
     assert [r[0] for r in rows] == list(range(len(rows)))
-    assert rows == _hotspot_rows(pts.repartition(5), gaz.repartition(3))
+    assert rows == _ranked_rows(pts.repartition(5), gaz.repartition(3))
 
 
 @settings(max_examples=10, deadline=None)

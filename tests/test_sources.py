@@ -131,3 +131,32 @@ def test_post_fields_by_position(spark, scratch):
     _write(os.path.join(scratch, "posts.csv"), "\n".join([header, row, header, row]) + "\n")
     out = tc.read_post_fields(spark, os.path.join(scratch, "posts.csv")).collect()
     assert [(r.text, r.geo) for r in out] == [("Crash, lane closed", "{'coordinates': [40.7, -73.9]}")] * 2
+
+
+def test_repeated_header_rows_are_dropped_without_naming_them(spark, scratch):
+    import os
+    from roadwatch.sources.tables_csv import ACCIDENT_COLUMNS, read_accidents_csv
+    names = ["", *[n.title() for n, _ in ACCIDENT_COLUMNS[1:]]]
+    row = ["0", "A1", *["1"] * (len(names) - 2)]
+    path = os.path.join(scratch, "accidents.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(",".join(r) for r in (names, row, names, row)) + "\n")
+    assert [r.accident_index for r in read_accidents_csv(spark, path).collect()] == ["A1", "A1"]
+
+
+def test_written_text_keeps_its_outer_spaces(spark, scratch):
+    from roadwatch.sources.tables_csv import read_csv, write_csv
+    df = spark.createDataFrame([(1, "  two spaces ")], "id bigint, text string")
+    assert read_csv(spark, write_csv(df, scratch), "id bigint, text string").first().text == "  two spaces "
+
+
+def test_object_store_scheme_for_arrow():
+    from roadwatch.sources.archive_files import _uri
+    assert _uri("s3a://bucket/_a.json") == "s3://bucket/_a.json"
+
+
+def test_geo_with_one_number_has_no_position(spark):
+    from pyspark.sql import functions as F
+    from roadwatch.functions.geo import parse_geo
+    row = spark.sql("select \"{'coordinates': [40.7, None]}\" as geo").select(parse_geo(F.col("geo")).alias("p")).first()
+    assert (row.p.lat, row.p.lon) == (None, None)
