@@ -5,11 +5,8 @@ whose side is the straight-line (chord) length of the search distance.  Any
 place within the distance of a point lies in the point's cube or one of its
 26 neighbours, so each place is copied into the 27 cubes around it and
 joined to points on the cube key: an equi-join, never a cross join.  The
-poles and the date line need no special case.
-
-Nearest places are computed once per distinct position, which also folds
-the many rows that share a popular position (a venue check-in, a busy
-junction) into one before the candidate join.
+poles and the date line need no special case.  The places of a cube form one
+array, and the nearest is picked inside it.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.functions.geo import EARTH_RADIUS_KM, chord_for_distance, haversine, unit_vector
 from roadwatch.operators.places import usable_places
-from roadwatch.operators.sizing import broadcast_if_small
+from roadwatch.operators.sizing import broadcast_if_small, with_fields_once
 
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 PLACE_FIELDS = ("place_id", "place", "suburb", "city")
@@ -32,92 +29,42 @@ def _cube(lat: str, lon: str, side: float):
     return [F.floor(v / side).cast("bigint") for v in (x, y, z)]
 
 
-def _spread_places(gazetteer: DataFrame, side: float) -> DataFrame:
-    """Each usable place copied into the 27 cubes around its own."""
+def _places_by_cube(gazetteer: DataFrame, side: float) -> DataFrame:
+    """One row per cube with the usable places in it and its 26 neighbours."""
     places = usable_places(gazetteer).select(
         "place_id", F.col("name").alias("place"), "suburb", "city",
         F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    px, py, pz = _cube("p_lat", "p_lon", side)
-    offsets = F.array(*[F.array(*[F.lit(d) for d in n]) for n in _NEIGHBOURS])
-    spread = (places.withColumn("_o", F.explode(offsets))
-              .select(*places.columns,
-                      (px + F.col("_o")[0]).alias("cx"),
-                      (py + F.col("_o")[1]).alias("cy"),
-                      (pz + F.col("_o")[2]).alias("cz")))
-    return broadcast_if_small(spread, rows=gazetteer.count() * len(_NEIGHBOURS))
-
-
-def _side(max_km: float, radius_km: float) -> float:
-    return chord_for_distance(max_km, radius_km) * (1 + 1e-9) + 1e-12
-
-
-def _with_cube(points: DataFrame, side: float) -> DataFrame:
-    cx, cy, cz = _cube("lat", "lon", side)
-    return points.withColumn("cx", cx).withColumn("cy", cy).withColumn("cz", cz)
-
-
-def _best():
-    # The nearest candidate, ties to the lower place id; rows without a
-    # candidate have a null ordering and so never win.
-    found = F.col("place_id").isNotNull()
-    return F.min_by(F.struct(*[F.col(c) for c in PLACE_FIELDS], F.col("distance_km")),
-                    F.when(found, F.struct("distance_km", "place_id")))
-
-
-def nearest_places(positions: DataFrame, gazetteer: DataFrame, max_km: float,
-                   radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """For each distinct (lat, lon) of ``positions``, the gazetteer place
-    with the smallest haversine distance not above ``max_km`` (ties to the
-    lower ``place_id``).  Positions without a place in range are left out."""
-    side = _side(max_km, radius_km)
-    points = (positions.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .select("lat", "lon").distinct())
-    candidates = (_with_cube(points, side).join(_spread_places(gazetteer, side), ["cx", "cy", "cz"])
-                  .withColumn("distance_km",
-                              haversine("lat", "lon", "p_lat", "p_lon", radius_km))
-                  .where(F.col("distance_km") <= max_km))
-    return (candidates.groupBy("lat", "lon").agg(_best().alias("_b"))
-            .select("lat", "lon", *[F.col("_b").getField(c).alias(c) for c in PLACE_FIELDS],
-                    F.col("_b.distance_km").alias("distance_km")))
-
-
-def reverse_geocode_keyed(points: DataFrame, gazetteer: DataFrame, max_km: float, key: str,
-                          radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Nearest place within ``max_km`` for points with a unique ``key``.
-
-    One pass: each point is left-joined to the places in its neighbouring
-    cubes, the distance test sits in the join condition, and one
-    aggregation by key keeps the nearest.  No row is dropped; the place
-    columns are null without a position or a place in range.
-    """
-    side = _side(max_km, radius_km)
-    spread = _spread_places(gazetteer, side)
-    staged = _with_cube(points, side)
-    dist = haversine(staged["lat"], staged["lon"], spread["p_lat"], spread["p_lon"], radius_km)
-    cond = ((staged["cx"] == spread["cx"]) & (staged["cy"] == spread["cy"])
-            & (staged["cz"] == spread["cz"]) & (dist <= max_km))
-    joined = (staged.join(spread, cond, "left")
-              .select(*[staged[c] for c in points.columns],
-                      *[spread[c] for c in PLACE_FIELDS],
-                      F.when(spread["place_id"].isNotNull(), dist).alias("distance_km")))
-    others = [c for c in points.columns if c != key]
-    return (joined.groupBy(key)
-            .agg(*[F.first(c).alias(c) for c in others], _best().alias("_b"))
-            .select(key, *others, *[F.col("_b").getField(c).alias(c) for c in PLACE_FIELDS],
-                    F.col("_b.distance_km").alias("distance_km")))
+    own = _cube("p_lat", "p_lon", side)
+    around = F.array(*[F.struct(*[(c + d).alias(n) for c, d, n in zip(own, offset, ("cx", "cy", "cz"))])
+                       for offset in _NEIGHBOURS])
+    cubes = (places.select(F.struct(*places.columns).alias("_place"), F.inline(around))
+             .groupBy("cx", "cy", "cz").agg(F.collect_list("_place").alias("_places")))
+    # Size by places, not cubes: every place is held 27 times.
+    return broadcast_if_small(cubes, rows=gazetteer.count() * len(_NEIGHBOURS))
 
 
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, max_km: float,
                     radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Attach the nearest place within ``max_km`` to every row of
-    ``points`` (which carry ``lat``/``lon``); no row is dropped and the place
-    columns are null without a position or a place in range.
+    """Attach the gazetteer place with the smallest haversine distance not
+    above ``max_km`` (ties to the lower ``place_id``) to every row of
+    ``points`` (which carry ``lat``/``lon``).
 
-    The join back to the rows is an equi-join on the position; adaptive
-    execution splits a position that many rows share.
+    No row is dropped; the place columns are null without a position or a
+    place in range.  Each point meets at most one row of candidates, so the
+    rows are read once and never grouped or joined back.
     """
-    nearest = nearest_places(points, gazetteer, max_km, radius_km)
-    return points.join(nearest, ["lat", "lon"], "left")
+    side = chord_for_distance(max_km, radius_km) * (1 + 1e-9) + 1e-12
+    cubes = _places_by_cube(gazetteer, side)
+    cube = _cube("lat", "lon", side)
+    near = points.join(cubes, (cube[0] == cubes["cx"]) & (cube[1] == cubes["cy"]) & (cube[2] == cubes["cz"]), "left")
+
+    def measured(place: Column) -> Column:
+        distance = haversine("lat", "lon", place["p_lat"], place["p_lon"], radius_km)
+        return F.struct(distance.alias("distance_km"), *[place[c].alias(c) for c in PLACE_FIELDS])
+
+    in_range = F.filter(F.transform("_places", measured), lambda p: p["distance_km"] <= max_km)
+    return with_fields_once(near, F.array_min(in_range)).select(
+        *[points[c] for c in points.columns], *PLACE_FIELDS, "distance_km")
 
 
 def address_line(*parts: str) -> Column:

@@ -93,7 +93,8 @@ def ingest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per accident reference, the first occurrence in file order,
     with its number of copies."""
-    return acc.dedupe_accidents(_accidents(spark, tables_dir)).select("row_index", "accident_index", "copies")
+    keys = _accidents(spark, tables_dir).select("row_index", "accident_index")
+    return acc.dedupe_accidents(keys).select("row_index", "accident_index", "copies")
 
 
 def accident_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

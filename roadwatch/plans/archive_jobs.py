@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from roadwatch import tables
 from roadwatch.operators import archive as ar
 from roadwatch.operators import posts as ps
-from roadwatch.plans.text_jobs import predict_posts, train_classifier
+from roadwatch.plans.text_jobs import incident_classifier, predict_posts
 
 # Lines directly in a day folder under this name are an earlier merged copy
 # of that day's hourly files.
@@ -64,10 +64,10 @@ def archive_geotagged_in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ps.within_box(posts).select("post_id", "lat", "lon", "text")
 
 
-def classify_archive_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_archive_posts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Archived post rows inside the New York box that the classifier
     marks as accident reports."""
-    trained = train_classifier(spark, tables_dir)
+    trained = incident_classifier(spark, tables_dir, model_dir)
     inside = ps.within_box(archive_to_post_table(spark, tables_dir)).select(
         "path", "line_no", "post_id", "lat", "lon", "text")
     return predict_posts(inside, trained).where(F.col("prediction") == 1).select(

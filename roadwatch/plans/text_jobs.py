@@ -151,11 +151,12 @@ def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 class TrainedClassifier:
     inputs: TextInputs
     model: NaiveBayesModel
-    labelled: DataFrame
+    labelled: DataFrame | None = None  # absent for a saved model
 
     def release(self) -> None:
         """Drop the persisted training features once nothing reads them."""
-        self.labelled.unpersist()
+        if self.labelled is not None:
+            self.labelled.unpersist()
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool = False) -> TrainedClassifier:
@@ -176,6 +177,14 @@ def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool =
     return TrainedClassifier(inputs, model, labelled)
 
 
+def incident_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> TrainedClassifier:
+    """The classifier saved under ``model_dir``; without one, a classifier
+    trained on the hand labels."""
+    if model_dir is None:
+        return train_classifier(spark, tables_dir)
+    return TrainedClassifier(text_inputs(spark, tables_dir), NaiveBayesModel.load(spark, model_dir))
+
+
 def fit_incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parameters of the naive Bayes model fitted on the hand labels."""
     return train_classifier(spark, tables_dir).model.to_frame(spark)
@@ -227,25 +236,26 @@ def predict_posts(posts: DataFrame, trained: TrainedClassifier) -> DataFrame:
     return scored.drop("tokens", "features")
 
 
-def classify_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 0/1 accident prediction for every collected post."""
-    trained = train_classifier(spark, tables_dir)
+def classify_posts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """A 0/1 accident prediction for every collected post, by the model saved
+    under ``model_dir`` if one is given."""
+    trained = incident_classifier(spark, tables_dir, model_dir)
     posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "text")
     return predict_posts(posts, trained).select("post_id", "prediction")
 
 
-def located_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def located_incidents(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Posts inside the New York box predicted to report an accident, with
     their creation time.  The geo filters run before scoring."""
-    trained = train_classifier(spark, tables_dir)
+    trained = incident_classifier(spark, tables_dir, model_dir)
     posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "created_at", "text", "geo")
     inside = ps.within_box(ps.located(posts))
     return predict_posts(inside, trained).where(F.col("prediction") == 1)
 
 
-def locate_incident_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def locate_incident_posts(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coordinates of likely accident reports inside the New York box."""
-    return ps.positive_coordinates(located_incidents(spark, tables_dir))
+    return ps.positive_coordinates(located_incidents(spark, tables_dir, model_dir))
 
 
 def incident_posts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

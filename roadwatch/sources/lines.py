@@ -15,6 +15,10 @@ from roadwatch.operators.sizing import broadcast_if_small
 from roadwatch.sources.commit import new_run_path
 
 
+# Appended batches come after every other file, whatever the others are called.
+APPENDED = r"/batch-\d{17}-[0-9a-f]{8}/[^/]+$"
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of text files (folders are read recursively, so appended batch
     folders are included) as ``value``, decoded as UTF-8 with undecodable
@@ -27,8 +31,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def number_lines(tagged: DataFrame, name: str = "line_index", per_file: bool = False) -> DataFrame:
-    """Dense 0-based line numbers in file order (files in path order, lines
-    in order within each), for rows produced by :func:`read_lines`.
+    """Dense 0-based line numbers in file order (files in path order with
+    appended batches last, lines in order within each), for rows produced by :func:`read_lines`.
 
     With ``per_file`` the numbering restarts at 0 in every file.
     """
@@ -38,11 +42,11 @@ def number_lines(tagged: DataFrame, name: str = "line_index", per_file: bool = F
     in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(*before)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
     if not per_file:
-        # Files in path order: one row per file gets the running total of
+        # One row per file gets the running total of
         # the files before it.
         files = splits.groupBy("_file").agg(F.sum("_n").alias("_file_n"))
         files = files.withColumn("_file_offset", F.coalesce(
-            F.sum("_file_n").over(Window.orderBy("_file").rowsBetween(*before)), F.lit(0)))
+            F.sum("_file_n").over(Window.orderBy(F.col("_file").rlike(APPENDED), "_file").rowsBetween(*before)), F.lit(0)))
         splits = (splits.join(broadcast_if_small(files.select("_file", "_file_offset")), "_file")
                   .withColumn("_offset", F.col("_offset") + F.col("_file_offset")))
     starts = broadcast_if_small(splits.select("_file", "_block", "_offset", "_first"))

@@ -12,7 +12,7 @@ from roadwatch.operators import accidents as acc
 from roadwatch.operators import labels as lb
 from roadwatch.operators import places, posts as ps
 from roadwatch.operators.classifier import OneClassError, fit_naive_bayes
-from roadwatch.operators.geocode import nearest_places, reverse_geocode, reverse_geocode_keyed
+from roadwatch.operators.geocode import reverse_geocode
 from roadwatch.operators.ranking import top_k, with_row_index
 from roadwatch.operators.tokens import keep_dictionary_words
 
@@ -89,7 +89,7 @@ def test_keyed_nearest_place_equals_brute_force(spark):
     points = [(k, rnd.uniform(51.0, 52.0), rnd.uniform(-1.0, 1.0)) for k in range(300)]
     points += [(300, None, 0.5), (301, 51.5, None)]
     pts = spark.createDataFrame(points, "row_index bigint, lat double, lon double")
-    out = reverse_geocode_keyed(pts, spark.createDataFrame(gaz, GAZ), 2.0, "row_index").collect()
+    out = reverse_geocode(pts, spark.createDataFrame(gaz, GAZ), 2.0).collect()
     assert len(out) == len(points)
     want = _brute_nearest([(p[1], p[2]) for p in points[:300]], gaz, 2.0)
     got = {r.row_index: r.place_id for r in out}
@@ -100,7 +100,7 @@ def test_keyed_nearest_place_equals_brute_force(spark):
 def test_nearest_place_plan_has_no_cartesian_product(spark):
     g = spark.createDataFrame([(1, 0, "A", 51.5, -0.12, None, None)], GAZ)
     pts = spark.createDataFrame([(51.5, -0.12)], "lat double, lon double")
-    plan = nearest_places(pts, g, 1.0)._jdf.queryExecution().executedPlan().toString()
+    plan = reverse_geocode(pts, g, 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 

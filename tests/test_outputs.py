@@ -48,6 +48,9 @@ def test_saved_model_loads_back_and_accuracy_is_written(spark, sf0001, scratch):
     report = outputs.save_incident_model(spark, sf0001, os.path.join(scratch, "m"), os.path.join(scratch, "a"))
     loaded = NaiveBayesModel.load(spark, os.path.join(scratch, "m"))
     assert loaded == text_jobs.train_classifier(spark, sf0001).model
+    fresh = text_jobs.classify_posts(spark, sf0001)
+    saved = text_jobs.classify_posts(spark, sf0001, os.path.join(scratch, "m"))
+    assert saved.exceptAll(fresh).isEmpty() and fresh.exceptAll(saved).isEmpty()
     row = spark.read.parquet(report.accuracy).first()
     assert row.test_rows > 0 and 0 <= row.accuracy <= 100
 

@@ -27,3 +27,13 @@ def test_date_filter_reaches_the_scan_and_columns_are_pruned(spark, sf0001):
 def test_reverse_geocoding_is_an_equi_join(spark, sf0001):
     plan = _plan(geocode_jobs.reverse_geocode_accidents(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_post_geocoding_reads_posts_once_and_never_joins_back(spark, sf0001):
+    plan = _plan(geocode_jobs.reverse_geocode_posts(spark, sf0001))
+    assert plan.count("posts.parquet") == 1 and plan.count("Join") == 1
+
+
+def test_accident_copies_are_counted_from_two_columns(spark, sf0001):
+    plan = _plan(accident_jobs.dedupe_accidents(spark, sf0001))
+    assert "ReadSchema: struct<row_index:bigint,accident_index:string>" in plan

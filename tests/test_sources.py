@@ -87,6 +87,14 @@ def test_corpus_lines_are_numbered_in_file_order(spark, scratch):
     assert sorted((r.doc_id, r.text) for r in out) == list(enumerate(texts))
 
 
+def test_appended_lines_follow_files_of_any_name(spark, scratch):
+    _write(os.path.join(scratch, "d5.csv"), "old a\nold b\n")
+    for text in ("new a", "new b"):
+        ln.append_corpus(spark.createDataFrame([(text,)], "text string"), scratch)
+    out = ln.read_corpus(spark, scratch).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in out] == list(enumerate(["old a", "old b", "new a", "new b"]))
+
+
 def test_append_corpus_adds_comma_free_lines_after_existing_ones(spark, scratch):
     ln.write_lines(spark.createDataFrame([("first",)], "text string"), scratch, files=1)
     ln.append_corpus(spark.createDataFrame([("a, b",)], "text string"), scratch)
