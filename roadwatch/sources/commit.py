@@ -44,6 +44,12 @@ def list_paths(spark: SparkSession, folder: str, recursive: bool = False) -> lis
     return sorted(out)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    p, fs = _fs(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
 def committed_runs(spark: SparkSession, out_dir: str) -> list[str]:
     """Committed run folders under ``out_dir``, oldest first."""
     p, fs = _fs(spark, out_dir)

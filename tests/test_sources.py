@@ -132,6 +132,14 @@ def test_compaction_leaves_out_its_output_and_reruns(spark, scratch):
                             '{"id": 4, "text": "c"}', '{"id": 1, "text": "a"}'])
 
 
+def test_compaction_writes_files_by_input_size(spark, scratch):
+    root, out = os.path.join(scratch, "archive"), os.path.join(scratch, "out")
+    _write(os.path.join(root, "a.json"), "{}\n" * 1000)
+    for size, files in ((1 << 20, 1), (1000, 3)):
+        run = af.compact_archive(spark, root, out, file_bytes=size)
+        assert len([n for n in os.listdir(run) if n.startswith("part-")]) == files
+
+
 def test_post_fields_by_position(spark, scratch):
     header = ",".join(f"c{i}" for i in range(26))
     # Made-up wide post rows for the test.
