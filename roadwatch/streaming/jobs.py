@@ -12,7 +12,7 @@ from roadwatch.operators.classifier import NaiveBayesModel
 from roadwatch.operators.tokens import Vocabulary, with_clean_tokens, with_features
 from roadwatch.sources.archive_files import relative_path
 from roadwatch.sources.lines import number_lines
-from roadwatch.streaming.versioned import committed_batches, read_all_batches, write_batch
+from roadwatch.streaming.versioned import read_all_batches, write_batch
 
 ARCHIVE_LINE_SCHEMA = "path string, line_no bigint, line string"
 ARCHIVE_COLUMNS = ["post_id", "path", "line_no", "created_at", "user_id", "text", "lat", "lon"]
@@ -94,7 +94,7 @@ def read_archive_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return read_all_batches(spark, quarantine_dir, QUARANTINE_SCHEMA).dropDuplicates(["path", "line_no"])
+    return read_all_batches(spark, quarantine_dir, QUARANTINE_SCHEMA).drop("batch").dropDuplicates(["path", "line_no"])
 
 
 # -- hourly counts ----------------------------------------------------------
@@ -123,16 +123,8 @@ def hourly_post_counts(posts: DataFrame, out_dir: str, checkpoint: str, late_sec
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The final count per hour: its row from the latest batch that
     updated it."""
-    found = committed_batches(spark, out_dir)
-    if not found:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    parts = [spark.read.schema(HOURLY_SCHEMA).parquet(found[n]).withColumn("_batch", F.lit(n))
-             for n in sorted(found)]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return (rows.groupBy("hour")
-            .agg(F.max_by(F.struct("posts", "geotagged", "late"), "_batch").alias("_v"))
+    return (read_all_batches(spark, out_dir, HOURLY_SCHEMA).groupBy("hour")
+            .agg(F.max_by(F.struct("posts", "geotagged", "late"), "batch").alias("_v"))
             .select("hour", "_v.posts", "_v.geotagged", "_v.late"))
 
 

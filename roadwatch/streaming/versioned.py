@@ -1,10 +1,10 @@
 """Per-batch committed folders for foreachBatch sinks.
 
-A micro-batch ``n`` writes ``<out>/batch-<n>-<id>``; Spark's committer adds
-``_SUCCESS`` last.  A batch replayed after a restart finds its committed
-folder and writes nothing, so each batch lands exactly once.  Readers take
-either the newest committed batch (for a table rewritten per batch) or one
-committed folder per batch id (for an appended table).
+Micro-batch ``n`` writes ``<out>/batch=<n>/run=<id>``; Spark's committer adds
+``_SUCCESS`` last.  A batch replayed after a restart looks into its own folder
+alone, finds a committed run there and writes nothing, so each batch lands
+exactly once and costs the same however many came before.  Readers scan one
+committed run per batch together, with the batch number as a column.
 """
 
 from __future__ import annotations
@@ -15,51 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.sources.commit import SUCCESS_MARKER, _fs
 
-WIDTH = 12
 
-
-def batch_folder(out_dir: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/batch-{batch_id:0{WIDTH}d}-{uuid.uuid4().hex[:8]}"
-
-
-def committed_batches(spark: SparkSession, out_dir: str) -> dict[int, str]:
-    """Committed folder per batch id (the first committed one if a batch
-    was written twice)."""
-    p, fs = _fs(spark, out_dir)
-    if not fs.exists(p):
-        return {}
-    jvm = spark.sparkContext._jvm
+def committed_batches(spark: SparkSession, out_dir: str, batch: int | str = "*") -> dict[int, str]:
+    """Committed folder per batch id (the first by name if a batch was written
+    twice), of all batches or of one."""
+    pattern, fs = _fs(spark, f"{out_dir.rstrip('/')}/batch={batch}/run=*/{SUCCESS_MARKER}")
     found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("batch-")):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
-            continue
-        n = int(name.split("-")[1])
-        found.setdefault(n, status.getPath().toString())
+    for folder in sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or []):
+        found.setdefault(int(folder.split("/")[-2].removeprefix("batch=")), folder)
     return found
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet") -> bool:
+def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is committed."""
-    if batch_id in committed_batches(df.sparkSession, out_dir):
+    if committed_batches(df.sparkSession, out_dir, batch_id):
         return False
-    df.write.format(fmt).save(batch_folder(out_dir, batch_id))
+    df.write.parquet(f"{out_dir.rstrip('/')}/batch={batch_id}/run={uuid.uuid4().hex}")
     return True
 
 
-def latest_batch(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
-    found = committed_batches(spark, out_dir)
-    if not found:
-        return None
-    n = max(found)
-    return n, found[n]
-
-
 def read_all_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Union of every committed batch, one folder per batch id."""
+    """The rows of every committed batch in one scan, with their ``batch``."""
     found = committed_batches(spark, out_dir)
     if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[found[n] for n in sorted(found)])
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return (spark.read.schema(f"{schema}, batch bigint, run string").option("basePath", out_dir)
+            .parquet(*found.values()).drop("run"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators.classifier import NaiveBayesModel
 from roadwatch.operators.tokens import Vocabulary
 from roadwatch.streaming import jobs
+from roadwatch.streaming.versioned import read_all_batches, write_batch
 
 
 def _land(spark, rows, schema, folder, name):
@@ -83,3 +84,13 @@ def test_archive_ingest_from_raw_files_across_restart(spark, scratch):
     out = {r.post_id: (r.path, r.line_no, r.copies) for r in jobs.read_archive_table(spark, table).collect()}
     assert out == {1: ("2017/07/01/00/a.json", 0, 2), 2: ("2017/07/01/01/b.json", 0, 1)}
     assert [(r.path, r.line_no) for r in jobs.read_quarantine(spark, quarantine).collect()] == [("2017/07/01/00/a.json", 1)]
+
+
+def test_batches_land_once_and_are_read_in_one_scan(spark, scratch):
+    for n in (0, 1, 2, 10, 2):  # batch 2 is replayed
+        written = write_batch(spark.createDataFrame([(n,)], "v bigint"), scratch, n)
+    assert not written
+    os.makedirs(os.path.join(scratch, "batch=11", "run=stopped"))  # a run that was never committed
+    rows = read_all_batches(spark, scratch, "v bigint")
+    assert sorted((r.v, r.batch) for r in rows.collect()) == [(0, 0), (1, 1), (2, 2), (10, 10)]
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
