@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding one <table>.parquet per input")
     run.add_argument("--out", required=True, help="output folder; each run adds a committed folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--model", help="folder of a saved incident model, for jobs that score posts")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     available = jobs()
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
     spark = build_session(args.master)
-    df = available[args.job](spark, args.tables)
+    options = {"model_dir": args.model} if args.model else {}
+    df = available[args.job](spark, args.tables, **options)
     target = new_run_path(args.out)
     writer = df.write.format(args.format)
     if args.format == "csv":

@@ -258,16 +258,16 @@ def locate_incident_posts(spark: SparkSession, tables_dir: str, model_dir: str |
     return ps.positive_coordinates(located_incidents(spark, tables_dir, model_dir))
 
 
-def incident_posts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incident_posts_per_day(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Located accident posts per UTC day."""
-    found = located_incidents(spark, tables_dir)
+    found = located_incidents(spark, tables_dir, model_dir)
     return (found.groupBy(F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("post_id").alias("distinct_posts")))
 
 
-def incident_post_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incident_post_map_points(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Located accident posts as numbered map points with radius 5."""
-    found = located_incidents(spark, tables_dir).select("post_id", "lat", "lon")
+    found = located_incidents(spark, tables_dir, model_dir).select("post_id", "lat", "lon")
     numbered = with_row_index(found, ["post_id", "lat", "lon"], "sno")
     return numbered.select("sno", F.lit(None).cast("string").alias("place"), "lat", "lon",
                            F.lit(5).alias("radius"))

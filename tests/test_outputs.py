@@ -51,6 +51,10 @@ def test_saved_model_loads_back_and_accuracy_is_written(spark, sf0001, scratch):
     fresh = text_jobs.classify_posts(spark, sf0001)
     saved = text_jobs.classify_posts(spark, sf0001, os.path.join(scratch, "m"))
     assert saved.exceptAll(fresh).isEmpty() and fresh.exceptAll(saved).isEmpty()
+    cli.main(["run", "incident_posts_per_day", "--tables", sf0001, "--out", os.path.join(scratch, "days"),
+              "--model", os.path.join(scratch, "m")])
+    days = spark.read.parquet(latest_committed(spark, os.path.join(scratch, "days")))
+    assert sorted(days.collect()) == sorted(text_jobs.incident_posts_per_day(spark, sf0001).collect())
     row = spark.read.parquet(report.accuracy).first()
     assert row.test_rows > 0 and 0 <= row.accuracy <= 100
 
