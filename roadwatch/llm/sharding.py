@@ -3,8 +3,8 @@
 A k-d tree splits the documents along their metadata.  Every node is cut
 across its widest dimension at the point that divides its bytes in proportion
 to the shards on either side, so the leaves reach the target size together.
-The cut is found by two rounds of histograms; no node is ever sorted, and a
-value shared by many documents (a dominant source, say) is divided too.
+The cut is found by rounds of ever finer histograms; no node is ever sorted,
+and a value shared by many documents (a dominant source, say) is divided too.
 
 Nodes of one level are split in the same pass.  Tables of nodes have one row
 per node, at most one per shard, which bounds what is broadcast.
@@ -19,6 +19,7 @@ from roadwatch.llm.common import fresh_name, running_start, stored
 SHARDS = 40
 ROW_BYTES = 16
 BINS = 1024
+MAX_ERROR = 0.001  # of a shard's bytes, for the place of a cut
 # A coordinate holds 32 bits of the value and 30 bits that tell equal values apart.
 VALUE_BITS, TIE_BITS = 32, 30
 
@@ -49,22 +50,26 @@ def _split_points(points: DataFrame, dims: list[str]) -> DataFrame:
                        F.max(d).alias("high")) for i, d in enumerate(dims)]
     nodes = open_points.groupBy("node").agg(
         F.array_max(F.array(*spread)).alias("widest"),
-        (F.sum("size") * F.floor(F.first("shards") / 2) / F.first("shards")).alias("goal"))
-    nodes = nodes.select("node", "goal", F.lit(0).cast("bigint").alias("before"),
+        (F.sum("size") * F.floor(F.first("shards") / 2) / F.first("shards")).alias("goal"),
+        (F.sum("size") / F.first("shards") * MAX_ERROR).alias("slack"))
+    nodes = nodes.select("node", "goal", "slack", F.lit(0).cast("bigint").alias("before"),
                          "widest.dim", "widest.low", "widest.high")
-    for _ in range(2):
+    coarse = True
+    while coarse:
         # Sum the bytes of BINS slices of [low, high]; the slice that crosses
-        # the goal becomes the next range.
+        # the goal becomes the next range, until it is small or a single
+        # coordinate.  Ranges shrink by BINS, so this takes seven rounds at most.
         width = F.floor((F.col("high") - F.col("low")) / BINS) + 1
         here = open_points.join(F.broadcast(nodes), "node").withColumn("at", F.element_at(F.array(*dims), F.col("dim") + 1))
         bins = (here.filter("at BETWEEN low AND high")
-                .groupBy("node", "dim", "goal", "before", F.floor((F.col("at") - F.col("low")) / width).alias("bin"))
+                .groupBy("node", "dim", "goal", "slack", "before", F.floor((F.col("at") - F.col("low")) / width).alias("bin"))
                 .agg(F.sum("size").alias("bytes"), F.min("at").alias("low"), F.max("at").alias("high")))
         upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin")) + F.col("before")
-        nodes = (bins.withColumn("upto", upto).filter("upto >= goal").groupBy("node", "dim", "goal")
-                 .agg(F.min(F.struct("bin", "low", "high", "upto", "bytes")).alias("b"))
-                 .select("node", "dim", "goal", (F.col("b.upto") - F.col("b.bytes")).alias("before"),
-                         "b.low", "b.high", "b.upto"))
+        nodes = stored(bins.withColumn("upto", upto).filter("upto >= goal").groupBy("node", "dim", "goal", "slack")
+                       .agg(F.min(F.struct("bin", "low", "high", "upto", "bytes")).alias("b"))
+                       .select("node", "dim", "goal", "slack", (F.col("b.upto") - F.col("b.bytes")).alias("before"),
+                               "b.low", "b.high", "b.upto"), "shard-cuts")
+        coarse = not nodes.filter("low < high AND upto - before > slack").isEmpty()
     # The last slice goes to the side that leaves the smaller error.
     nearer = F.col("upto") - F.col("goal") <= F.col("goal") - F.col("before")
     return nodes.select("node", "dim", F.when(nearer, F.col("high")).otherwise(F.col("low") - 1).alias("cut"))
