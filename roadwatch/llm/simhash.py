@@ -55,10 +55,12 @@ def simhash(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document."""
+    """``doc_id``, ``fingerprint`` and a hash of the text (``text_hash``) of
+    every document."""
     def each(text: pd.Series) -> pd.Series:
         return text.map(lambda t: simhash(t, shingle)).astype("int64")
-    return docs.select("doc_id", F.pandas_udf(each, "bigint")("text").alias("fingerprint"))
+    return docs.select("doc_id", F.pandas_udf(each, "bigint")("text").alias("fingerprint"),
+                       F.xxhash64("text").alias("text_hash"))
 
 
 def close_pairs(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -162,6 +164,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return grouped.mapInPandas(compare, "a bigint, b bigint")
 
 
+def fingerprint_groups(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """The group of every distinct ``fingerprint``: its ``root``, and the
+    smallest document id in it (``component_id``)."""
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    roots = stored(component_roots(fingerprint_links(distinct.select("fingerprint"), max_bits)), "fingerprint-roots")
+    members = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    groups = members.groupBy("root").agg(F.min("least").alias("component_id"))
+    return members.join(groups, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document: the
     smallest id among all documents reachable over links, itself included.
@@ -169,23 +182,25 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bit
     Texts without words (null texts too) have fingerprint 0 and link like any
     other.  Repeated rows stay and share a group.
     """
-    marked = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = stored(component_roots(fingerprint_links(distinct.select("fingerprint"), max_bits)), "fingerprint-roots")
-    members = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    groups = members.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(members.join(groups, "root").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+    marked = stored(fingerprints(docs, shingle).drop("text_hash"), "fingerprints")
+    return marked.join(fingerprint_groups(marked, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of the smallest id from each group."""
-    groups = stored(near_duplicate_groups(docs, shingle, max_bits), "near-duplicate-groups")
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first.distinct(), "doc_id", "left_semi")
-    repeated = first.groupBy("doc_id").count().filter("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """``docs`` with the document of the smallest id from each group.
+
+    A null id comes after all others.  Documents are told apart by id and
+    text, so different texts may share an id or have none.
+    """
+    marked = stored(fingerprints(docs, shingle), "fingerprints")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "text_hash")
+    least = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    first = stored(least.join(fingerprint_groups(marked, max_bits), "fingerprint").groupBy("root").agg(
+        F.min("first").alias("first")).select(F.col("first.doc_id").alias("first_id"), "first.text_hash"), "group-firsts")
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"])
+                     & (F.xxhash64(docs["text"]) == first["text_hash"]), "left_semi")
+    repeated = not marked.groupBy("doc_id", "text_hash").count().filter("count > 1").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
