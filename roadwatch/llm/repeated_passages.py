@@ -38,6 +38,7 @@ LENGTH = 100
 TOKEN = 36
 WINDOWS = LENGTH - TOKEN + 1  # tokens inside a string
 SIDE = (LENGTH - TOKEN) // 2
+MAX_HELD = 100_000  # runs of one token that wait in memory for the token's end
 POSITION_BITS = np.uint64(31)
 # ``place`` packs the first string of a run (31 bits), its number of strings (7)
 # and a 12-bit hash of either side of the token, 0 where the text ends first.
@@ -125,9 +126,11 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     """Whole repeats (``open`` false) and runs to open up, from sorted suffixes.
 
     The rows of the last token stay behind until the next token begins; only
-    the first suffix of each of its runs is kept.
+    the first suffix of each of its runs is kept.  A token with more than
+    ``MAX_HELD`` runs has all of them opened, as has the first token, which may
+    continue the partition before.
     """
-    held, repeats_seen, first_token = None, None, True
+    held, repeats_seen, open_all = None, None, True
 
     def result(rows: pd.DataFrame, to_open: bool) -> pd.DataFrame:
         place = rows["place"].to_numpy()
@@ -155,15 +158,14 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             continue
         last = heads["token"] == heads["token"].iloc[-1]
         done, held = heads[~last], heads[last]
-        if first_token and len(done):
+        if open_all and len(done):
             edge = done["token"] == done["token"].iloc[0]
             yield opened(done[edge], True)
-            done, first_token = done[~edge], False
+            done, open_all = done[~edge], False
         yield opened(done, False)
-        if len(held) > 100_000:  # a very common token; all of its runs are open anyway
+        if len(held) > MAX_HELD:
             yield opened(held.iloc[:-1], True)
-            held = held.iloc[-1:]
-            first_token = False
+            held, open_all = held.iloc[-1:], True  # the last run stands for its token
     if held is not None:
         yield opened(held, True)
 
