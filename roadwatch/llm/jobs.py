@@ -1,13 +1,14 @@
 """The text operators over a folder of tables: each job reads whole tables
-(``documents``, and ``benchmark`` or ``labels`` where needed) and returns one
-row per document."""
+(``documents``, and ``benchmark`` or ``labels`` where needed, or
+``embeddings``) and returns one row per document, phrase or component."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.llm import (
-    decontamination, mixing, repeated_passages, ngram_model, personal_data, quality, sharding, simhash, token_counts, toxicity)
+    byte_bpe, collocations, decontamination, mixing, repeated_passages, ngram_model, personal_data, quality, sharding,
+    simhash, token_counts, toxicity, whitening)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,19 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with target weights takes from every document."""
     return mixing.mix_report(table(spark, tables_dir, "documents"))
+
+
+def encode_bytes(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of every document and the bytes they decode to.
+    The vocabulary defaults to the one in the folder that TOKENIZER_DIR names."""
+    return byte_bpe.token_report(table(spark, tables_dir, "documents"), rank_file or byte_bpe.default_rank_file())
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words occur together most."""
+    return collocations.mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first principal components of every embedding, at unit variance."""
+    return whitening.whitening_report(table(spark, tables_dir, "embeddings"))
