@@ -22,6 +22,7 @@ from roadwatch.llm.common import stored
 
 STEPS = 1024  # integer steps to one unit of an entry
 SHIFT = 100_000
+LARGEST = 2.0 ** 50  # entries from here on have no exact number of steps
 COMPONENTS = 8
 ROWS_AT_ONCE = 8192
 # Squares of sums of two smaller values over ROWS_AT_ONCE rows fit 64 bits.
@@ -34,7 +35,8 @@ def integer_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     """``key`` and the vector in integer steps (``x``), without rows whose
     vector is null or empty or holds a null or non-finite entry."""
     finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
-    steps = F.transform(vector, lambda c: F.floor(c.cast("double") * STEPS).cast("bigint") + SHIFT)
+    steps = F.transform(vector, lambda c: F.when(
+        F.abs(c) < LARGEST, F.floor(c.cast("double") * STEPS).cast("bigint") + SHIFT))
     return table.filter(finite & (F.size(vector) > 0)).select(F.col(key).alias("key"), steps.alias("x"))
 
 
@@ -74,18 +76,21 @@ def _squares(fit: Whitener):
 
 def fit_whitener(vectors: DataFrame, components: int = COMPONENTS) -> Whitener | None:
     """The whitener of all ``vectors`` (from :func:`integer_vectors`), or None
-    without any.  Vectors of unequal length raise an error.
+    without any.  Vectors of unequal length, or with entries of ``LARGEST`` or
+    more, raise an error.
 
     Directions in which the vectors do not vary cannot be scaled to unit
     variance and are left out.
     """
     sums = (vectors.select(F.posexplode("x").alias("i", "x")).groupBy("i")
-            .agg(F.count("*").alias("n"), F.sum("x").alias("s")).orderBy("i").collect())
+            .agg(F.count("*").alias("n"), F.count("x").alias("exact"), F.sum("x").alias("s")).orderBy("i").collect())
     if not sums:
         return None
     rows = sums[0]["n"]
     if any(r["n"] != rows for r in sums):
         raise ValueError("the vectors differ in length")
+    if any(r["exact"] != rows for r in sums):
+        raise ValueError(f"a vector has an entry of {LARGEST:g} or more")
     centre, rest = np.array([divmod(r["s"], rows) for r in sums], np.int64).T
     fit = Whitener(rows, centre, rest, np.empty(0), np.empty((len(sums), 0)), 0.0)
     squares = {(r["i"], r["j"]): int(r["squares"]) for r in vectors.select("x").mapInPandas(
