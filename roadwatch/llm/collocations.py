@@ -38,7 +38,7 @@ KEPT = 2000
 COVERED_PERCENT = 50  # of a phrase's uses inside one longer phrase, to drop it
 NO_LANGUAGE = "und"
 FRONTIER_FACTOR = 2   # pairs looked at first, and growth of that number, per phrase wanted
-CHUNK_BYTES = 24_000_000  # of text that a task holds
+CHUNK_WORDS = 3_000_000  # that a task holds
 TABLE_BITS = 25
 HASH_SEED = 42  # of Spark's own xxhash64
 SCORE_UNIT = 1_000_000
@@ -88,43 +88,51 @@ class _Codes(defaultdict):
         return code
 
 
-def _count_chunk(lang: str, texts: list[bytes], length: int, tables: list[np.ndarray]) -> pa.RecordBatch:
-    """Distinct phrases of ``length`` words in ``texts`` with their counts."""
-    codes = _Codes()
-    codes[b"\n"] = 0
-    codes[b""] = 1  # between two spaces
-    text = b"\n".join(texts).translate(TO_PLAIN).lower().replace(b"\n", b" \n ")
-    stream = np.fromiter(map(codes.__getitem__, text.split(b" ")), np.int64)
-    stream = stream[stream != 1]
-    words = list(codes)
-    size = len(words)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words), np.uint64, size)
-    known = np.ones(size, bool)
-    if tables:
-        known = _listed(tables[0], _slot([hashes]))
-    known[0] = False
-    starts = np.flatnonzero(known[stream])
-    for step in range(1, length):
-        starts = starts[starts + step < len(stream)]
-        starts = starts[known[stream[starts + step]]]
-    for step, table in enumerate(tables[1:]):
-        pair = [hashes[stream[starts + step + i]] for i in range(2)]
-        starts = starts[_listed(table, _slot(pair))]
-    columns = []
-    if length < 3:
-        keys = stream[starts] if length == 1 else stream[starts] * size + stream[starts + 1]
+class _Stream:
+    """Texts of one language as word numbers, with breaks (0) after each piece."""
+
+    def __init__(self) -> None:
+        self.codes = _Codes()
+        self.codes.update({b"\n": 0, b"": 1})  # an empty word stands between two spaces
+        self.parts: list[np.ndarray] = []
+        self.words = 0
+
+    def add(self, text: bytes) -> None:
+        plain = text.translate(TO_PLAIN).lower().replace(b"\n", b" \n ") + b" \n"
+        numbers = np.fromiter(map(self.codes.__getitem__, plain.split(b" ")), np.int32)
+        self.parts.append(numbers[numbers != 1])
+        self.words += len(self.parts[-1])
+
+    def count(self, lang: str, length: int, tables: list[np.ndarray]) -> pa.RecordBatch:
+        """Distinct phrases of ``length`` words with their counts."""
+        stream, words = np.concatenate(self.parts), list(self.codes)
+        size = len(words)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, HASH_SEED) for w in words), np.uint64, size)
+        known = _listed(tables[0], _slot([hashes])) if tables else np.ones(size, bool)
+        known[0] = False
+        starts = np.flatnonzero(known[stream])
+        for step in range(1, length):
+            starts = starts[starts + step < len(stream)]
+            starts = starts[known[stream[starts + step]]]
+        for step, table in enumerate(tables[1:]):
+            starts = starts[_listed(table, _slot([hashes[stream[starts + step + i]] for i in range(2)]))]
+        # Two words make one number; for a third, the pairs are numbered anew.
+        keys, pairs = stream[starts].astype(np.int64), None
+        for step in range(1, length):
+            if step == 2:
+                pairs, keys = np.unique(keys, return_inverse=True)
+            keys = keys * size + stream[starts + step]
         keys, uses = np.unique(keys, return_counts=True)
-        columns = [keys] if length == 1 else list(np.divmod(keys, size))
-    else:
-        pairs, pair = np.unique(stream[starts] * size + stream[starts + 1], return_inverse=True)
-        keys, uses = np.unique(pair * size + stream[starts + 2], return_counts=True)
-        pair, third = np.divmod(keys, size)
-        columns = [*np.divmod(pairs[pair], size), third]
-    spelled = pa.array(words, pa.binary()).cast(pa.string())
-    arrays = [spelled.take(pa.array(c)) for c in columns] + [pa.nulls(len(uses), pa.string())] * (3 - length)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(uses), pa.string()), *arrays, pa.array(uses.astype(np.int64))],
-        names=["lang", *WORDS, "uses"])
+        columns = [keys]
+        if length > 1:
+            columns = list(np.divmod(keys, size))
+        if length > 2:
+            columns = [*np.divmod(pairs[columns[0]], size), columns[1]]
+        spelled = pa.array(words, pa.binary()).cast(pa.string())
+        arrays = [spelled.take(pa.array(c)) for c in columns] + [pa.nulls(len(uses), pa.string())] * (3 - length)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(uses), pa.string()), *arrays, pa.array(uses.astype(np.int64))],
+            names=["lang", *WORDS, "uses"])
 
 
 def count_phrases(texts: DataFrame, length: int, tables: list[np.ndarray] = ()) -> DataFrame:
@@ -136,18 +144,15 @@ def count_phrases(texts: DataFrame, length: int, tables: list[np.ndarray] = ())
     shared = texts.sparkSession.sparkContext.broadcast(list(tables))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = defaultdict(list)
-        size: dict[str, int] = defaultdict(int)
+        held: dict[str, _Stream] = defaultdict(_Stream)
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                held[lang].append(text)
-                size[lang] += len(text)
-                if sum(size.values()) >= CHUNK_BYTES:
-                    most = max(size, key=size.get)
-                    yield _count_chunk(most, held.pop(most), length, shared.value)
-                    del size[most]
-        for lang, rest in held.items():
-            yield _count_chunk(lang, rest, length, shared.value)
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
+                held[lang].add(text.as_py())
+                if sum(stream.words for stream in held.values()) >= CHUNK_WORDS:
+                    most = max(held, key=lambda name: held[name].words)
+                    yield held.pop(most).count(most, length, shared.value)
+        for lang, stream in held.items():
+            yield stream.count(lang, length, shared.value)
 
     return (texts.mapInArrow(each, COUNTED).groupBy("lang", *WORDS[:length]).agg(F.sum("uses").alias("uses")))
 

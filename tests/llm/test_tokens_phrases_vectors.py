@@ -84,7 +84,7 @@ def plain_phrases(rows, least_uses, kept):
 
 @pytest.mark.parametrize("kept", [3, 12, 2000])
 def test_phrases_match_a_plain_version(spark, kept, monkeypatch):
-    monkeypatch.setattr(collocations, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
     rng = random.Random(kept)
     common, fixed = [f"w{i}" for i in range(12)], ["New York City", "new york", "é ß", "x y z", "out of order"]
     rows = [(lang, "".join(rng.choice([*common, *fixed]) + rng.choice([" ", " ", "  ", "\t", ". ", "\n"]) for _ in range(80)))
