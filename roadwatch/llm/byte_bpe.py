@@ -6,9 +6,9 @@ stands for one printable character there.  A merge is possible wherever both
 halves of a token are tokens, and the merge that makes the lowest rank goes
 first.
 
-A text is encoded in stretches that end where white space begins.  No token
-reaches across such a place, so the ids are those of the whole text, and a very
-long text needs no more memory than one stretch.
+No token reaches across a place where white space begins, so a text is a row of
+units, each white space and what follows up to the next.  Most units recur:
+workers remember the tokens of those they met lately and encode only new ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,10 @@ from roadwatch.llm.common import fresh_name
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that stand for themselves; the others follow from character 256 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-STRETCH = 50_000  # characters
-STRETCHES_AT_ONCE = 64
+# White space by Unicode, and anything else.
+SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+UNIT = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
+REMEMBERED_UNITS = 100_000
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
 
@@ -65,52 +68,55 @@ def build_tokenizer(ranks: dict[bytes, int]) -> str:
     return tokenizer.to_str()
 
 
-def stretches(text: str, size: int = STRETCH) -> Iterator[tuple[int, str]]:
-    """``text`` in pieces of about ``size`` characters with their positions,
-    each ending where a space or line break follows another character."""
-    start, boundary = 0, re.compile(r"\S(?=[ \n])")
-    while len(text) - start > size:
-        cut = boundary.search(text, start + size - 1)
-        if cut is None:
-            break
-        yield start, text[start:cut.end()]
-        start = cut.end()
-    yield start, text[start:]
-
-
-_loaded: dict[str, object] = {}
-
-
-def _tokenizer(stored: str):
-    """The tokenizer of this Python worker, kept by its content from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
-    key = hashlib.sha256(stored.encode()).hexdigest()
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Tokenizer.from_str(stored)
-    return _loaded[key]
-
-
-def _encode_texts(tokenizer, texts: pd.Series, offsets: bool) -> pd.DataFrame:
-    parts: list[list[tuple]] = [[] for _ in texts]
-    waiting: list[tuple[int, int, str]] = []
-
-    def flush() -> None:
-        encode = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
-        for (row, start, _), found in zip(waiting, encode([w[2] for w in waiting], add_special_tokens=False)):
-            spans = np.array(found.offsets if offsets else [], np.int32).reshape(-1, 2) + start
-            parts[row].append((np.array(found.ids, np.int32), spans[:, 0], spans[:, 1]))
-        waiting.clear()
-
-    for row, text in enumerate(texts):
-        for start, piece in stretches(text or ""):
-            waiting.append((row, start, piece))
-            if len(waiting) == STRETCHES_AT_ONCE:
-                flush()
-    flush()
-    return pd.DataFrame({name: [np.concatenate([p[i] for p in row]).astype(np.int32) for row in parts]
-                         for i, name in enumerate(("ids", "starts", "ends"))})
+class UnitEncoder:
+    """Encodes texts unit by unit with a tokenizer stored as text, with the
+    characters that each token spans if ``offsets`` is set."""
+
+    def __init__(self, stored: str, offsets: bool = True):
+        self.offsets = offsets
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(stored)
+        # Units met lately with their ids and offsets, and those met before them.
+        self.seen: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
+
+    def _learn(self, units: set[str]) -> None:
+        new = units.difference(self.seen)
+        if len(self.seen) + len(new) > REMEMBERED_UNITS:
+            self.seen, self.older, new = {}, self.seen, units
+        self.seen.update((unit, self.older[unit]) for unit in new if unit in self.older)
+        new = [unit for unit in new if unit not in self.seen]
+        encode = self.tokenizer.encode_batch if self.offsets else self.tokenizer.encode_batch_fast
+        for unit, found in zip(new, encode(new, add_special_tokens=False)):
+            self.seen[unit] = (found.ids, found.offsets) if self.offsets else (found.ids,)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids, the first character of each token and the one after its
+        last."""
+        units = UNIT.findall(text or "")
+        self._learn(set(units))
+        known = [self.seen[unit] for unit in units]
+        ids = np.fromiter(chain.from_iterable(k[0] for k in known), np.int32)
+        if not self.offsets:
+            return ids, ids[:0], ids[:0]
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(k[1] for k in known)), np.int32).reshape(-1, 2)
+        starts = np.cumsum([0, *map(len, units)], dtype=np.int32)[:-1]
+        spans += np.repeat(starts, [len(k[0]) for k in known])[:, None]
+        return ids, spans[:, 0], spans[:, 1]
+
+
+_encoders: dict[tuple[str, bool], UnitEncoder] = {}
+
+
+def worker_encoder(stored: str, offsets: bool) -> UnitEncoder:
+    """The encoder of this Python worker, kept by its vocabulary from task to
+    task."""
+    key = hashlib.sha256(stored.encode()).hexdigest(), offsets
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = UnitEncoder(stored, offsets)
+    return _encoders[key]
 
 
 def encoder(spark: SparkSession, rank_file: str, offsets: bool = True):
@@ -125,9 +131,9 @@ def encoder(spark: SparkSession, rank_file: str, offsets: bool = True):
 
     @F.pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(stored.value)
+        worker = worker_encoder(stored.value, offsets)
         for texts in batches:
-            yield _encode_texts(tokenizer, texts, offsets)
+            yield pd.DataFrame([worker.encode(t) for t in texts], columns=["ids", "starts", "ends"])
     return encode
 
 
@@ -138,12 +144,14 @@ def decoder(spark: SparkSession, rank_file: str):
     that several tokens share comes back whole.  Null or empty ids give no
     bytes.
     """
-    stored = spark.sparkContext.broadcast(build_tokenizer(read_ranks(rank_file)))
+    characters = byte_characters()
+    stored = spark.sparkContext.broadcast({
+        rank: "".join(characters[b] for b in token) for token, rank in read_ranks(rank_file).items()})
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        values = {c: b for b, c in byte_characters().items()}
-        tokens = {i: bytes(map(values.__getitem__, token)) for token, i in _tokenizer(stored.value).get_vocab().items()}
+        values = {c: b for b, c in characters.items()}
+        tokens = {i: bytes(map(values.__getitem__, token)) for i, token in stored.value.items()}
         for rows in batches:
             yield rows.map(lambda ids: b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())))
     return decode

@@ -256,7 +256,8 @@ def mine_phrases(docs: DataFrame, least_uses: int = LEAST_USES, kept: int = KEPT
         frontier = stored(_frontier(pairs, open_levels, covered_percent), "phrase-frontier")
         grown = count_phrases(texts.filter(F.col("lang").isin(*open_levels)), 3,
                               [word_table, bit_table(frontier, 2), pair_table])
-        triples = grown.filter(F.col("uses") >= least_uses).join(frontier, ["lang", "first", "second"], "left_semi")
+        triples = stored(grown.filter(F.col("uses") >= least_uses).join(
+            frontier, ["lang", "first", "second"], "left_semi"), "phrase-triples")
         level = F.create_map(*[F.lit(x) for item in open_levels.items() for x in item])[F.col("lang")]
         survivors = surviving_phrases(pairs.filter(F.col("lang").isin(*open_levels)),
                                       scored_triples(triples, counted, words), covered_percent)

@@ -24,9 +24,8 @@ def texts():
     return ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randint(1, 200))) for _ in range(60)]
 
 
-def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, texts, monkeypatch):
+def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, texts):
     import tiktoken
-    monkeypatch.setattr(byte_bpe, "STRETCH", 20)
     path = byte_bpe.default_rank_file()
     reference = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path),
                                   special_tokens={})
@@ -40,13 +39,13 @@ def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, texts, mo
     assert byte_bpe.token_report(docs.limit(0), path).count() == 0
 
 
-def test_long_texts_are_cut_only_where_tokens_end():
-    tokenizer = byte_bpe._tokenizer(byte_bpe.build_tokenizer(byte_bpe.read_ranks(byte_bpe.default_rank_file())))
-    text = "word  two\n\n \x1c x it's   " * 40
-    parts = list(byte_bpe.stretches(text, 7))
-    assert len(parts) > 50 and "".join(p for _, p in parts) == text and all(text[a:a + len(p)] == p for a, p in parts)
-    together = tokenizer.encode(text, add_special_tokens=False).ids
-    assert [i for _, p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == together
+def test_units_encode_as_the_whole_text_does(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_UNITS", 4)
+    encoder = byte_bpe.UnitEncoder(byte_bpe.build_tokenizer(byte_bpe.read_ranks(byte_bpe.default_rank_file())))
+    for text in ["word  two\n\n \x1c x it's   " * 5, "a\u3000  b \x85 \xa0c!\x1c\x1d ", "\n \n  x"]:
+        together = encoder.tokenizer.encode(text, add_special_tokens=False)
+        ids, starts, ends = encoder.encode(text)
+        assert ids.tolist() == together.ids and list(zip(starts, ends)) == together.offsets
 
 
 def test_offsets_cover_whole_characters(spark, texts):
