@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.functions.geo import grid_cell
 from roadwatch.functions.values import hour_of_time, to_double, to_int, year_text
@@ -27,6 +27,14 @@ def typed_accidents(raw: DataFrame) -> DataFrame:
             .withColumn("valid_position", F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
+def calendar_year(date: str = "date") -> Column:
+    """The year of a valid calendar date written dd/mm/yyyy or yyyy-mm-dd, else
+    null."""
+    text = F.col(date)
+    return F.year(F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
+                  .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")))
+
+
 def accident_points(raw: DataFrame, *extra: str) -> DataFrame:
     """``row_index``, parsed ``lat``/``lon``, the casualty count and any
     ``extra`` source columns."""

@@ -30,10 +30,12 @@ POST_COLUMNS = ["path", "line_no", "post_id", "created_at", "user_id", "screen_n
 
 def parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_j``, the line parsed with the archive schema, and ``kind``."""
-    # Read as the only element of an array: two records fused on one line, or
-    # anything after the record, then fail to parse.
+    # Read as the only element of an array: two records fused on one line then
+    # fail to parse.  A line that closes that array itself may still pass with
+    # anything behind it, but not as the value of an object too.
     records = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), f"array<struct<{ARCHIVE_FIELDS}>>")
-    j = F.when(F.size(records) == 1, F.get(records, 0))
+    alone = F.from_json(F.concat(F.lit('{"r":'), F.col(line), F.lit("}")), "r struct<id: bigint, delete: struct<status: struct<id: bigint>>>")
+    j = F.when((F.size(records) == 1) & alone["r"].isNotNull(), F.get(records, 0))
     kind = (F.when(F.col(line).rlike(r"^\s*$"), "empty")
             .when(j.getField("id").isNotNull() & j.getField("text").isNotNull(), "post")
             .when(j.getField("delete").isNotNull(), "delete")
@@ -89,10 +91,15 @@ def dedupe_posts(posts: DataFrame, exclude_paths: tuple[str, ...] = ()) -> DataF
             .select("post_id", *[F.col("_f").getField(c).alias(c) for c in others], "copies"))
 
 
+def notices(lines: DataFrame) -> DataFrame:
+    """The ``post_id`` that each deletion notice names, with its path."""
+    return (parsed(lines).where(F.col("_j.delete.status.id").isNotNull())
+            .select("path", F.col("_j.delete.status.id").alias("post_id")))
+
+
 def withdrawn_ids(lines: DataFrame) -> DataFrame:
     """Distinct post ids named by deletion notices, from any path."""
-    return (parsed(lines).where(F.col("_j.delete.status.id").isNotNull())
-            .select(F.col("_j.delete.status.id").alias("post_id")).distinct())
+    return notices(lines).select("post_id").distinct()
 
 
 def apply_deletions(posts: DataFrame, withdrawn: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ class NaiveBayesModel:
     priors: tuple[float, ...]
     means: tuple[tuple[float, ...], ...]
     variances: tuple[tuple[float, ...], ...]
+    words: tuple[str | None, ...] = ()  # per feature; null for one that never occurs
 
     @property
     def width(self) -> int:
@@ -65,6 +66,13 @@ class NaiveBayesModel:
                           lambda acc, v: acc + v)
         return F.lit(bias) + dot
 
+    def margin(self, features: Column | str) -> Column:
+        """For two labels, the second label's score minus the first's."""
+        (b0, w0), (b1, w1) = self.linear_terms(0), self.linear_terms(1)
+        x = F.col(features) if isinstance(features, str) else features
+        w = F.array(*[F.lit(a - b) for a, b in zip(w1, w0)])
+        return F.aggregate(F.zip_with(x, w, lambda a, b: a.cast("double") * b), F.lit(b1 - b0), lambda acc, v: acc + v)
+
     def predict(self, features: Column | str) -> Column:
         """The label with the highest score; the first label wins ties.
 
@@ -72,13 +80,7 @@ class NaiveBayesModel:
         differences; the whole model is a handful of literals in the plan.
         """
         if len(self.labels) == 2:
-            b0, w0 = self.linear_terms(0)
-            b1, w1 = self.linear_terms(1)
-            x = F.col(features) if isinstance(features, str) else features
-            w = F.array(*[F.lit(a - b) for a, b in zip(w1, w0)])
-            margin = F.aggregate(F.zip_with(x, w, lambda a, b: a.cast("double") * b),
-                                 F.lit(b1 - b0), lambda acc, v: acc + v)
-            return F.when(margin > 0, F.lit(self.labels[1])).otherwise(F.lit(self.labels[0])).cast("int")
+            return F.when(self.margin(features) > 0, F.lit(self.labels[1])).otherwise(F.lit(self.labels[0])).cast("int")
         best_label = F.lit(self.labels[0])
         best_score = self.score(features, 0)
         for i in range(1, len(self.labels)):
@@ -98,7 +100,7 @@ class NaiveBayesModel:
         """Write the parameters as a new committed run under ``path``."""
         run = new_run_path(path)
         payload = json.dumps({"labels": self.labels, "priors": self.priors,
-                              "means": self.means, "variances": self.variances})
+                              "means": self.means, "variances": self.variances, "words": self.words})
         spark.createDataFrame([(payload,)], "model string").coalesce(1).write.text(run)
         return run
 
@@ -111,7 +113,7 @@ class NaiveBayesModel:
         data = json.loads(spark.read.text(run).first()[0])
         return NaiveBayesModel(tuple(data["labels"]), tuple(data["priors"]),
                                tuple(tuple(r) for r in data["means"]),
-                               tuple(tuple(r) for r in data["variances"]))
+                               tuple(tuple(r) for r in data["variances"]), tuple(data["words"]))
 
 
 def fit_naive_bayes(train: DataFrame, width: int, features: str = "features",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from roadwatch.operators.accidents import with_cells
@@ -97,6 +98,26 @@ def severity_by_place(placed: DataFrame) -> DataFrame:
                  F.count_if(sev == 3).alias("slight")))
 
 
+def yearly_trend(placed: DataFrame) -> DataFrame:
+    """Accidents per place name and year, and the change from the year before.
+
+    ``placed`` has ``place`` and ``year``; rows without a year are left out.  Every
+    place has a row for every year that occurs in any place, with 0 where it had
+    no accident, so a quiet year counts as one.  The earliest year has no change.
+    """
+    counts = (placed.where(F.col("year").isNotNull()).groupBy("place", "year")
+              .agg(F.count(F.lit(1)).alias("accidents")).persist(StorageLevel.MEMORY_AND_DISK))
+    # Calendar dates have four-digit years, so there are at most 9,999.
+    years = F.array(*[F.lit(r["year"]) for r in counts.select("year").distinct().orderBy("year").collect()])
+    per_place = counts.groupBy("place").agg(F.map_from_entries(F.collect_list(F.struct("year", "accidents"))).alias("_own"))
+    filled = F.transform(years.cast("array<int>"), lambda y: F.struct(
+        y.alias("year"), F.coalesce(F.try_element_at("_own", y), F.lit(0)).cast("bigint").alias("accidents")))
+    listed = per_place.select("place", filled.alias("_years")).select(
+        "place", "_years", F.posexplode("_years").alias("_at", "_now"))
+    before = F.when(F.col("_at") > 0, F.get("_years", F.col("_at") - 1)["accidents"])
+    return listed.select("place", "_now.year", "_now.accidents", (F.col("_now.accidents") - before).alias("change"))
+
+
 def map_markers(ranked_rows: DataFrame, threshold: int = 40, large: int = 10,
                 small: int = 3) -> DataFrame:
     """Marker radius per ranked place: ``large`` above ``threshold`` casualties,

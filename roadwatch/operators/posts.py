@@ -101,18 +101,25 @@ def latest_copy(posts: DataFrame, key: str = "post_id",
             .select(key, *[F.col("_win").getField(c).alias(c) for c in others], "copies"))
 
 
-def merge_posts(stored: DataFrame, batch: DataFrame, key: str = "post_id") -> DataFrame:
-    """Merge a batch of collected rows into a stored table produced by
-    :func:`latest_copy`; ``copies`` accumulates."""
-    others = [c for c in stored.columns if c not in (key, "copies")]
-    incoming = batch.select(key, *others, F.lit(1).cast("bigint").alias("copies"))
-    both = stored.unionByName(incoming)
+def combine_copies(rows: DataFrame, key: str = "post_id") -> DataFrame:
+    """One row per post from rows that already count ``copies``: the same
+    choice as :func:`latest_copy`, with the copies added up."""
+    others = [c for c in rows.columns if c not in (key, "copies")]
     rank = F.struct("collected_at", "favorite_count", "retweet_count")
-    return (both.groupBy(key)
+    return (rows.groupBy(key)
             .agg(F.max_by(F.struct(*others), rank).alias("_win"), F.sum("copies").alias("copies"))
             .select(key, *[F.col("_win").getField(c).alias(c) for c in others], "copies"))
 
 
+def merge_posts(stored: DataFrame, batch: DataFrame, key: str = "post_id") -> DataFrame:
+    """Merge a batch of collected rows into a table produced by
+    :func:`latest_copy`; ``copies`` accumulates.  A batch given twice counts
+    twice: :class:`roadwatch.sources.merged_table.MergedTable` remembers which
+    batches it holds."""
+    others = [c for c in stored.columns if c not in (key, "copies")]
+    return combine_copies(stored.unionByName(batch.select(key, *others, F.lit(1).cast("bigint").alias("copies"))), key)
+
+
 def newest(posts: DataFrame, n: int) -> DataFrame:
     """The newest ``n`` distinct posts (latest-collected copy of each),
     ranked by creation time descending, then ``post_id``."""

@@ -10,10 +10,6 @@ from roadwatch.operators import places, profile
 from roadwatch.operators.sizing import broadcast_if_small
 
 
-INGESTED_COLUMNS = ["row_index", "accident_index", "lat", "lon", "casualties", "accident_severity",
-                    "number_of_vehicles", "day_of_week", "year", "hour", "valid_position"]
-
-
 def _accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, tables.ACCIDENTS)
 
@@ -51,6 +47,12 @@ def ranked_place_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.severity_by_place(_placed_accidents(spark, tables_dir, "accident_severity"))
 
 
+def place_accident_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per place name and year with the change from the year before."""
+    placed = _placed_accidents(spark, tables_dir, "date").select("place", acc.calendar_year().alias("year"))
+    return places.yearly_trend(placed)
+
+
 def ranked_place_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked places with the map marker radius (10 above 40 casualties, else 3)."""
     return places.map_markers(ranked_places(spark, tables_dir))
@@ -84,17 +86,15 @@ def unmatched_accident_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The accident table with typed position, casualty, year and hour
-    fields (the typed table keeps every source column; see
-    :func:`roadwatch.operators.accidents.typed_accidents`)."""
-    return acc.typed_accidents(_accidents(spark, tables_dir)).select(*INGESTED_COLUMNS)
+    """The accident table, every source column kept, with typed position,
+    casualty, year and hour fields."""
+    return acc.typed_accidents(_accidents(spark, tables_dir))
 
 
 def dedupe_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per accident reference, the first occurrence in file order,
-    with its number of copies."""
-    keys = _accidents(spark, tables_dir).select("row_index", "accident_index")
-    return acc.dedupe_accidents(keys).select("row_index", "accident_index", "copies")
+    """One row per accident reference: the first occurrence in file order with
+    all its columns, and its number of copies."""
+    return acc.dedupe_accidents(_accidents(spark, tables_dir))
 
 
 def accident_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ incident classifier, and the scoring of posts with it."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,9 +22,9 @@ from roadwatch.sources.commit import latest_committed
 
 @dataclass(frozen=True)
 class TextInputs:
-    corpus: DataFrame
+    corpus: DataFrame | None  # absent beside a saved model, as is the dictionary
     stop_words: list[str]
-    dictionary: DataFrame
+    dictionary: DataFrame | None
     vocabulary: tk.Vocabulary
 
 
@@ -173,16 +173,25 @@ def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool =
         hand = ingest_labels(spark, tables_dir).select("doc_id", "label")
         labelled = featurize(inputs.corpus, inputs).select("doc_id", "features").join(hand, "doc_id")
     labelled = lb.split_train_test(labelled).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_naive_bayes(labelled.where(~F.col("is_test")), len(inputs.vocabulary.words))
+    vocabulary = inputs.vocabulary
+    # A word that the dictionary lacks never occurs, so the model stores none.
+    words = tuple(w if known else None for w, known in zip(vocabulary.words, vocabulary.active))
+    model = replace(fit_naive_bayes(labelled.where(~F.col("is_test")), len(words)), words=words)
     return TrainedClassifier(inputs, model, labelled)
 
 
 def incident_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> TrainedClassifier:
     """The classifier saved under ``model_dir``; without one, a classifier
-    trained on the hand labels."""
+    trained on the hand labels.
+
+    A saved classifier brings its own feature words and reads no training
+    table.  Where nothing is saved, it fails.
+    """
     if model_dir is None:
         return train_classifier(spark, tables_dir)
-    return TrainedClassifier(text_inputs(spark, tables_dir), NaiveBayesModel.load(spark, model_dir))
+    model = NaiveBayesModel.load(spark, model_dir)
+    stops = word_list(tables.load(spark, tables_dir, tables.STOP_WORDS))
+    return TrainedClassifier(TextInputs(None, stops, None, tk.Vocabulary(model.words, tuple(w is not None for w in model.words))), model)
 
 
 def fit_incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,11 +253,30 @@ def classify_posts(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return predict_posts(posts, trained).select("post_id", "prediction")
 
 
+def score_posts(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Every collected post with the margin by which the model saved under
+    ``model_dir`` prefers "accident report", and its decision."""
+    trained = incident_classifier(spark, tables_dir, model_dir)
+    posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "text")
+    scored = with_fields_once(featurize(posts, trained.inputs), F.struct(trained.model.margin("features").alias("margin")))
+    return scored.select("post_id", "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
+
+
+def score_posts_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and save the classifier, then score all posts with what was
+    saved."""
+    model_dir = model_dir or scratch_path(spark, "incident-model")
+    trained = train_classifier(spark, tables_dir)
+    trained.model.save(spark, model_dir)
+    trained.release()
+    return score_posts(spark, tables_dir, model_dir)
+
+
 def located_incidents(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Posts inside the New York box predicted to report an accident, with
-    their creation time.  The geo filters run before scoring."""
+    their author and creation time.  The geo filters run before scoring."""
     trained = incident_classifier(spark, tables_dir, model_dir)
-    posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "created_at", "text", "geo")
+    posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "user_id", "created_at", "text", "geo")
     inside = ps.within_box(ps.located(posts))
     return predict_posts(inside, trained).where(F.col("prediction") == 1)
 

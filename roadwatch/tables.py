@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 ACCIDENTS = "accidents"
 GAZETTEER = "gazetteer"
 POSTS = "posts"
+NYC_COLLISIONS = "nyc_collisions"
 ARCHIVE_LINES = "archive_lines"
 CORPUS = "corpus"
 CORPUS_LABELS = "corpus_labels"

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["accidents", "gazetteer", "posts", "archive_lines", "corpus", "corpus_labels",
+TABLES = ["accidents", "gazetteer", "posts", "nyc_collisions", "archive_lines", "corpus", "corpus_labels",
           "keyword_lists", "dictionary_words", "stop_words"]
 
 

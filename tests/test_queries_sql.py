@@ -3,10 +3,10 @@
 import pytest
 
 from comparison import compare
-from roadwatch.plans import accident_jobs, archive_jobs, geocode_jobs, post_jobs, text_jobs
+from roadwatch.plans import accident_jobs, archive_jobs, geocode_jobs, incident_jobs, post_jobs, text_jobs
 from roadwatch.plans.sql import query_sql
 
-MODULES = [accident_jobs, archive_jobs, geocode_jobs, post_jobs, text_jobs]
+MODULES = [accident_jobs, archive_jobs, geocode_jobs, incident_jobs, post_jobs, text_jobs]
 
 
 def _job(name):
