@@ -42,8 +42,13 @@ def words_of(text: Column) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """``text`` with A-Z in lower case and every other character unchanged.
+
+    For texts of ASCII alone that is what ``lower`` does, only faster.
+    """
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def fresh_name(df: DataFrame, base: str) -> str:

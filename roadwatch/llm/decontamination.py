@@ -47,10 +47,11 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``windows`` with their rarest word over all documents (``rare``, ties by
     the word itself) and its place in the window (``offset``)."""
-    # Lower-casing beyond ASCII is cheaper here and can only add candidates.
-    own = windows.select("window", F.posexplode("window").alias("offset", "own")).withColumn("rare", F.lower("own"))
-    used = (docs.select(F.explode(_words(F.lower("text"))).alias("rare"))
-            .join(own.select("rare").distinct(), "rare").groupBy("rare").agg(F.count("*").alias("uses")))
+    own = windows.select("window", F.posexplode("window").alias("offset", "rare"))
+    # Stored, so that its real size decides how document words are matched.
+    item_words = stored(own.select("rare").distinct(), "item-words")
+    used = (docs.select(F.explode(_words(ascii_lower(F.col("text")))).alias("rare"))
+            .join(item_words, "rare").groupBy("rare").agg(F.count("*").alias("uses")))
     # A word that no document uses rules the whole window out.
     best = (own.join(used, "rare", "left").groupBy("window")
             .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "rare", "offset")).alias("best"))
@@ -68,7 +69,7 @@ def match_items(docs: DataFrame, benchmark: DataFrame, name: str = "matches", ke
     """
     plain = docs.select(F.col(key).alias("key"), F.col("text").alias("text"))
     windows = stored(rarest_words(plain, stored(item_windows(benchmark, window), "item-windows")), "rarest-words")
-    places = plain.select("key", F.posexplode(_words(F.lower("text"))).alias("at", "rare"))
+    places = plain.select("key", F.posexplode(_words(ascii_lower(F.col("text")))).alias("at", "rare"))
     found = (places.join(windows, "rare").filter(F.col("at") >= F.col("offset"))
              .groupBy("key").agg(F.collect_list(F.struct(
                  (F.col("at") - F.col("offset")).alias("start"), "window", "items")).alias("candidates")))
