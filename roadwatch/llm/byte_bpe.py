@@ -77,6 +77,9 @@ class UnitEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(stored)
+        vocabulary = self.tokenizer.get_vocab()  # one character for each byte
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         # Units met lately with their ids and offsets, and those met before them.
         self.seen: dict[str, tuple] = {}
         self.older: dict[str, tuple] = {}
@@ -87,9 +90,24 @@ class UnitEncoder:
             self.seen, self.older, new = {}, self.seen, units
         self.seen.update((unit, self.older[unit]) for unit in new if unit in self.older)
         new = [unit for unit in new if unit not in self.seen]
-        encode = self.tokenizer.encode_batch if self.offsets else self.tokenizer.encode_batch_fast
-        for unit, found in zip(new, encode(new, add_special_tokens=False)):
-            self.seen[unit] = (found.ids, found.offsets) if self.offsets else (found.ids,)
+        if self.offsets:
+            for unit, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                self.seen[unit] = found.ids, found.offsets
+            return
+        # Units that begin with white space and do not end with it are encoded
+        # as one text, which costs half as much, and told apart by their bytes.
+        inner = [unit for unit in new if unit[0] in " \n" and not unit[-1].isspace()]
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(inner)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.cumsum(np.fromiter((len(unit.encode()) for unit in inner), np.int64))
+        cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        ids = ids.tolist()
+        start = 0
+        for unit, end in zip(inner, cuts.tolist()):
+            self.seen[unit] = ids[start:end],
+            start = end
+        outer = [unit for unit in new if unit not in self.seen]
+        for unit, found in zip(outer, self.tokenizer.encode_batch_fast(outer, add_special_tokens=False)):
+            self.seen[unit] = found.ids,
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, the first character of each token and the one after its

@@ -41,11 +41,12 @@ def test_ids_match_the_reference_encoder_and_decode_to_the_text(spark, texts):
 
 def test_units_encode_as_the_whole_text_does(monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_UNITS", 4)
-    encoder = byte_bpe.UnitEncoder(byte_bpe.build_tokenizer(byte_bpe.read_ranks(byte_bpe.default_rank_file())))
+    stored = byte_bpe.build_tokenizer(byte_bpe.read_ranks(byte_bpe.default_rank_file()))
+    encoder, plain = byte_bpe.UnitEncoder(stored), byte_bpe.UnitEncoder(stored, offsets=False)
     for text in ["word  two\n\n \x1c x it's   " * 5, "a\u3000  b \x85 \xa0c!\x1c\x1d ", "\n \n  x"]:
         together = encoder.tokenizer.encode(text, add_special_tokens=False)
         ids, starts, ends = encoder.encode(text)
-        assert ids.tolist() == together.ids and list(zip(starts, ends)) == together.offsets
+        assert plain.encode(text)[0].tolist() == ids.tolist() == together.ids and list(zip(starts, ends)) == together.offsets
 
 
 def test_offsets_cover_whole_characters(spark, texts):
