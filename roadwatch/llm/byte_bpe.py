@@ -22,9 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-
-from roadwatch.llm.common import fresh_name
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # How a text is divided before merging: contractions, words, numbers and other
 # signs with at most one space before them, and white space.
@@ -155,6 +153,23 @@ def encoder(spark: SparkSession, rank_file: str, offsets: bool = True):
     return encode
 
 
+def spelled_tokens(ranks: dict[bytes, int]) -> dict[int, str]:
+    """Every token by its id, a character for each of its bytes."""
+    characters = byte_characters()
+    return {rank: "".join(map(characters.__getitem__, token)) for token, rank in ranks.items()}
+
+
+class TokenDecoder:
+    """Turns token ids back into bytes with the reversed byte table."""
+
+    def __init__(self, spelled: dict[int, str]):
+        values = {c: b for b, c in byte_characters().items()}
+        self.tokens = {i: bytes(map(values.__getitem__, token)) for i, token in spelled.items()}
+
+    def decode(self, ids: np.ndarray | None) -> bytes:
+        return b"" if ids is None else b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+
 def decoder(spark: SparkSession, rank_file: str):
     """A function from a column of token ids to the bytes they stand for.
 
@@ -162,16 +177,13 @@ def decoder(spark: SparkSession, rank_file: str):
     that several tokens share comes back whole.  Null or empty ids give no
     bytes.
     """
-    characters = byte_characters()
-    stored = spark.sparkContext.broadcast({
-        rank: "".join(characters[b] for b in token) for token, rank in read_ranks(rank_file).items()})
+    spelled = spark.sparkContext.broadcast(spelled_tokens(read_ranks(rank_file)))
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        values = {c: b for b, c in characters.items()}
-        tokens = {i: bytes(map(values.__getitem__, token)) for i, token in stored.value.items()}
+        worker = TokenDecoder(spelled.value)
         for rows in batches:
-            yield rows.map(lambda ids: b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())))
+            yield rows.map(worker.decode)
     return decode
 
 
@@ -183,16 +195,28 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", name:
 
 def token_report(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document its number of tokens and digests of its ids and of the
-    bytes that they decode to.  Repeated rows stay; an empty table gives an
-    empty result."""
-    tokens = fresh_name(docs, "_tokens")
-    encoded = encode_documents(docs.select("doc_id", "text"), rank_file, name=tokens, offsets=False)
-    ids: Column = F.col(tokens)["ids"]
-    decoded = decoder(docs.sparkSession, rank_file)(ids)
-    return encoded.select(
-        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded, 256).alias("decoded_sha256"))
+    bytes that they decode to.
+
+    Tokens stay in the task that makes them.  Repeated rows stay; an empty table
+    gives an empty result.
+    """
+    ranks = read_ranks(rank_file)
+    shared = docs.sparkSession.sparkContext.broadcast((build_tokenizer(ranks), spelled_tokens(ranks)))
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer, spelled = shared.value
+        worker, back = worker_encoder(tokenizer, offsets=False), TokenDecoder(spelled)
+
+        def row(text: str | None) -> tuple[int, str, str]:
+            ids = worker.encode(text)[0]
+            listed = ",".join(map(str, ids.tolist())).encode()
+            return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(back.decode(ids)).hexdigest()
+
+        for texts in batches:
+            yield pd.DataFrame([row(text) for text in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")
 
 
 def default_rank_file() -> str:

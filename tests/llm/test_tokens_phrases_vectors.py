@@ -51,7 +51,10 @@ def test_units_encode_as_the_whole_text_does(monkeypatch):
 
 def test_offsets_cover_whole_characters(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    for r in byte_bpe.encode_documents(docs, byte_bpe.default_rank_file()).collect():
+    path = byte_bpe.default_rank_file()
+    encoded = byte_bpe.encode_documents(docs, path)
+    for r in encoded.withColumn("back", byte_bpe.decoder(spark, path)("tokens.ids")).collect():
+        assert bytes(r.back).decode() == (r.text or "")
         spans = list(zip(r.tokens.starts, r.tokens.ends))
         assert len(spans) == len(r.tokens.ids) and all(a < b for a, b in spans)
         covered = sorted({i for a, b in spans for i in range(a, b)})
