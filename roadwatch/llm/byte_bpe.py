@@ -32,7 +32,7 @@ PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # White space by Unicode, and anything else.
 SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 UNIT = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
-REMEMBERED_UNITS = 100_000
+REMEMBERED_UNITS = 400_000
 ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
 
