@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from roadwatch.plans import accident_jobs, archive_jobs, geocode_jobs, post_jobs, text_jobs
+from roadwatch.plans import accident_jobs, archive_jobs, geocode_jobs, incident_jobs, post_jobs, stored_jobs, text_jobs
 from roadwatch.session import build_session
 from roadwatch.sources.commit import new_run_path
 
-MODULES = [accident_jobs, geocode_jobs, post_jobs, text_jobs, archive_jobs]
+MODULES = [accident_jobs, geocode_jobs, post_jobs, text_jobs, archive_jobs, incident_jobs, stored_jobs]
 
 
 def jobs() -> dict:
@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in available.items():
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return
+    if args.model and "model_dir" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} takes no model")
     spark = build_session(args.master)
     options = {"model_dir": args.model} if args.model else {}
     df = available[args.job](spark, args.tables, **options)

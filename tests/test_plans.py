@@ -34,6 +34,6 @@ def test_post_geocoding_reads_posts_once_and_never_joins_back(spark, sf0001):
     assert plan.count("posts.parquet") == 1 and plan.count("Join") == 1
 
 
-def test_accident_copies_are_counted_from_two_columns(spark, sf0001):
-    plan = _plan(accident_jobs.dedupe_accidents(spark, sf0001))
-    assert "ReadSchema: struct<row_index:bigint,accident_index:string>" in plan
+def test_accident_copies_are_found_in_one_scan(spark, sf0001):
+    df = accident_jobs.dedupe_accidents(spark, sf0001)
+    assert _plan(df).count("FileScan") == 1 and len(df.columns) == 20
