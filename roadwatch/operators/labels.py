@@ -63,3 +63,25 @@ def attach_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Da
     """Pair each document with its label by key (for keyless files the key
     is the line position in file order)."""
     return docs.join(labels, key)
+
+
+def telling_words(docs: DataFrame, count: int, tokens: str = "tokens", label: str = "label") -> DataFrame:
+    """The ``count`` words that best tell label 1 from the rest: ``position``,
+    ``word``, ``documents`` that hold it, ``positives`` among them and ``score``.
+
+    The score is the chi-square statistic of word and label over documents;
+    only words commoner under label 1 qualify, and equal scores go by word.
+    Documents of a single label tell nothing, so the job fails on them.
+    """
+    n, p = docs.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    if p in (0, n):
+        raise ValueError(f"{p} of {n} documents have label 1; choosing words needs both labels")
+    # A document gives each word once, so counting rows counts documents.
+    words = docs.select((F.col(label) == 1).alias("positive"), F.explode(F.array_distinct(tokens)).alias("word"))
+    counted = words.groupBy("word").agg(F.count("*").alias("documents"), F.count_if("positive").alias("positives"))
+    k, a = F.col("documents").cast("decimal(18,0)"), F.col("positives").cast("decimal(18,0)")
+    lead = (a * F.lit(n).cast("decimal(18,0)") - k * F.lit(p).cast("decimal(18,0)")).cast("double")
+    score = F.lit(float(n)) * lead * lead / (k.cast("double") * (F.lit(float(n)) - k.cast("double")) * float(p) * float(n - p))
+    best = counted.filter(lead > 0).withColumn("score", score).orderBy(F.desc("score"), "word").limit(count)
+    return best.select((F.row_number().over(Window.orderBy(F.desc("score"), "word")) - 1).alias("position"),
+                       "word", "documents", "positives", "score")

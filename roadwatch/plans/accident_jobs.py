@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadwatch import tables
 from roadwatch.operators import accidents as acc
-from roadwatch.operators import places, profile
+from roadwatch.operators import hotspots, places, profile, risk
 from roadwatch.operators.sizing import broadcast_if_small
 
 
@@ -97,6 +97,23 @@ def dedupe_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.dedupe_accidents(_accidents(spark, tables_dir))
 
 
+def _distinct_accidents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    wanted = _accidents(spark, tables_dir).select(acc.INDEX_COLUMN, "accident_index", *columns)
+    return acc.dedupe_accidents(wanted)
+
+
+def accident_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of accidents by density, whatever grid cell or place they lie in."""
+    distinct = _distinct_accidents(spark, tables_dir, "latitude", "longitude", "number_of_casualties", "accident_severity")
+    return hotspots.accident_clusters(acc.accident_points(distinct, "accident_severity"))
+
+
+def severity_risk_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much weekday, road type, speed limit, weather and area each raise the
+    odds of a severe accident."""
+    return risk.severity_odds(_distinct_accidents(spark, tables_dir, "accident_severity", *risk.FACTORS))
+
+
 def accident_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the accident table without its index column."""
     return acc.table_shape(_accidents(spark, tables_dir))

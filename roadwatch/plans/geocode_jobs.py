@@ -8,6 +8,7 @@ from roadwatch import tables
 from roadwatch.operators import posts as ps
 from roadwatch.operators.accidents import accident_points
 from roadwatch.operators.geocode import address_line, reverse_geocode
+from roadwatch.operators.mentions import places_named
 from roadwatch.plans.text_jobs import incident_classifier, predict_posts
 
 
@@ -46,3 +47,10 @@ def incident_posts_by_place(spark: SparkSession, tables_dir: str, max_km: float
     return (per_post.groupBy("place_id")
             .agg(F.first("place").alias("place"), F.sum("_rows").alias("posts"),
                  F.count(F.lit(1)).alias("distinct_posts")))
+
+
+def place_names_in_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gazetteer places that posts without usable coordinates name in their
+    text."""
+    posts = tables.load(spark, tables_dir, tables.POSTS).select("post_id", "text", "geo")
+    return places_named(ps.with_point(posts).where(~F.col("parsed")), tables.load(spark, tables_dir, tables.GAZETTEER))

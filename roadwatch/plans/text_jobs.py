@@ -16,8 +16,10 @@ from roadwatch.operators.classifier import NaiveBayesModel, fit_naive_bayes
 from roadwatch.operators.ranking import with_row_index
 from roadwatch.operators.sizing import with_fields_once, word_list
 from roadwatch.sources.tables_csv import read_csv, write_labels as write_label_csv
-from roadwatch.session import scratch_path
-from roadwatch.sources.commit import latest_committed
+from roadwatch.session import kept, scratch_path
+from roadwatch.sources.commit import latest_committed, new_run_path
+
+FEATURE_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,19 @@ class TextInputs:
     vocabulary: tk.Vocabulary
 
 
-def text_inputs(spark: SparkSession, tables_dir: str) -> TextInputs:
+def text_inputs(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> TextInputs:
+    """The tables of the text jobs; the feature words are those saved under
+    ``features_dir`` if it is given."""
+    if features_dir is None:
+        lists = tables.load(spark, tables_dir, tables.KEYWORD_LISTS)
+    elif (saved := latest_committed(spark, features_dir)) is None:
+        raise FileNotFoundError(f"no committed feature words under {features_dir}")
+    else:
+        lists = spark.read.parquet(saved)
     corpus = tables.load(spark, tables_dir, tables.CORPUS)
     stops = word_list(tables.load(spark, tables_dir, tables.STOP_WORDS))
     dictionary = tables.load(spark, tables_dir, tables.DICTIONARY_WORDS)
-    vocab = tk.feature_vocabulary(tables.load(spark, tables_dir, tables.KEYWORD_LISTS), dictionary)
+    vocab = tk.feature_vocabulary(lists, dictionary)
     return TextInputs(corpus, stops, dictionary, vocab)
 
 
@@ -84,9 +94,9 @@ def keyword_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.with_score(featurize(inputs.corpus, inputs)).select("doc_id", "score")
 
 
-def label_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_corpus(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> DataFrame:
     """Keyword label of every corpus line: 1 above two distinct keywords."""
-    return _keyword_labels(text_inputs(spark, tables_dir)).select("doc_id", "label")
+    return _keyword_labels(text_inputs(spark, tables_dir, features_dir)).select("doc_id", "label")
 
 
 def write_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,6 +150,17 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.split_train_test(_hand_labelled(spark, tables_dir)).select("doc_id", "label", "is_test")
 
 
+def learn_feature_words(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> DataFrame:
+    """The 32 words that best mark accident posts, learned from the training
+    half of the hand labels and saved under ``features_dir``, from where the
+    labelling and training jobs take them."""
+    features_dir = features_dir or scratch_path(spark, "feature-words")
+    train = train_test_split(spark, tables_dir).where(~F.col("is_test"))
+    found = kept(lb.telling_words(kept(dictionary_tokens(spark, tables_dir).join(train, "doc_id"), "labelled-tokens"), FEATURE_WORDS), "telling-words")
+    found.select(F.lit("features").alias("list"), "position", "word").write.parquet(new_run_path(features_dir))
+    return found
+
+
 def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement between the keyword rule and the hand labels."""
     rule = _keyword_labels(text_inputs(spark, tables_dir)).select("doc_id", F.col("label").alias("rule"))
@@ -159,14 +180,15 @@ class TrainedClassifier:
             self.labelled.unpersist()
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool = False) -> TrainedClassifier:
+def train_classifier(spark: SparkSession, tables_dir: str, keyword_rule: bool = False,
+                     features_dir: str | None = None) -> TrainedClassifier:
     """Fit the incident classifier on the training split.
 
     With ``keyword_rule`` the labels are the keyword labels of every corpus
     line instead of the hand labels.  Features are persisted once and used
     for both fitting and evaluation.
     """
-    inputs = text_inputs(spark, tables_dir)
+    inputs = text_inputs(spark, tables_dir, features_dir)
     if keyword_rule:
         labelled = _keyword_labels(inputs).select("doc_id", "features", "label")
     else:
@@ -217,9 +239,9 @@ def accuracy_row(trained: TrainedClassifier) -> DataFrame:
                                                 100.0 * F.col("correct") / F.col("test_rows")))
 
 
-def train_incident_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_incident_classifier(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> DataFrame:
     """Holdout accuracy of the classifier trained on the hand labels."""
-    return accuracy_row(train_classifier(spark, tables_dir))
+    return accuracy_row(train_classifier(spark, tables_dir, features_dir=features_dir))
 
 
 def train_on_keyword_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
