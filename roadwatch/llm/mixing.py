@@ -145,7 +145,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """
     _, taken = plan_mix(stored(sized(docs), "mix-sizes"))
     joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["key"]) & docs["source"].eqNullSafe(taken["taken_source"]))
-    copies = F.sequence(F.lit(1).cast("bigint"), F.array_max(F.transform("pieces", lambda p: p["copies"])))
+    copies = F.sequence(F.lit(1).cast("bigint"), F.array_max(F.transform(taken["pieces"], lambda p: p["copies"])))
 
     def text_of(copy: Column) -> Column:
         def part(words: Column, pieces: Column) -> Column:
@@ -153,9 +153,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                 words, p["first"].cast("int") + 1, (p["end"] - p["first"]).cast("int")))), " ")
         def chosen(pieces: Column) -> Column:
             words = F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, p: total + p["end"] - p["first"])
-            return F.when(words == F.col("taken_size"), docs["text"]).otherwise(
+            return F.when(words == taken["taken_size"], docs["text"]).otherwise(
                 let(words_of(docs["text"]), lambda w: part(w, pieces)))
-        return let(F.filter("pieces", lambda p: p["copies"] >= copy), chosen)
+        return let(F.filter(taken["pieces"], lambda p: p["copies"] >= copy), chosen)
 
     listed = joined.select(*[docs[c] for c in docs.columns if c != "text"],
                            F.explode(F.transform(copies, text_of)).alias("text"))

@@ -33,6 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from roadwatch.llm.common import stored
+from roadwatch.operators.ranking import with_row_index
 
 LENGTH = 100
 TOKEN = 36
@@ -234,10 +235,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (maximal removed runs) of every document.
 
     A null text counts as empty; texts shorter than ``LENGTH`` bytes stay
-    whole.  Cuts may fall inside a character, so ``kept`` is binary.
+    whole.  Cuts may fall inside a character, so ``kept`` is binary.  Rows that
+    share an id stand one after the other, and rows without one come last, so
+    the first of several equal rows keeps its text.
     """
     docs = docs.select("doc_id", "text")
-    stretches = repeated_stretches(docs)
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1 OR doc_id IS NULL")
+    if shared.isEmpty():
+        docs = docs.withColumn("own_id", F.col("doc_id"))
+    else:
+        in_order = with_row_index(docs.withColumn("text_hash", F.xxhash64("text")), [F.col("doc_id").asc_nulls_last(), "text_hash"], "row")
+        docs = stored(in_order.select(F.col("row").cast("bigint").alias("doc_id"), "text", F.col("doc_id").alias("own_id")), "numbered-texts")
+    stretches = repeated_stretches(docs.select("doc_id", "text"))
 
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = [_kept(*row) for row in zip(text, starts, ends)]
@@ -245,7 +254,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     joined = docs.join(stretches, "doc_id", "left")
     cut_text = F.pandas_udf(cut, "kept binary, n_spans bigint")("text", "starts", "ends")
-    return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+    return joined.select(F.col("own_id").alias("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                          cut_text.alias("c")).select("doc_id", "n_bytes", "c.kept", "c.n_spans")
 
 

@@ -6,12 +6,17 @@ to the shards on either side, so the leaves reach the target size together.
 The cut is found by rounds of ever finer histograms; no node is ever sorted,
 and a value shared by many documents (a dominant source, say) is divided too.
 
+Where single documents are large against a shard, no cut is even.  Neighbouring
+leaves therefore exchange some of their large documents at the end.
+
 Nodes of one level are split in the same pass.  Tables of nodes have one row
 per node, at most one per shard, which bounds what is broadcast.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from roadwatch.llm.common import fresh_name, running_start, stored
@@ -20,6 +25,9 @@ SHARDS = 40
 ROW_BYTES = 16
 BINS = 1024
 MAX_ERROR = 0.001  # of a shard's bytes, for the place of a cut
+# Leaves exchange documents of at least this share of a shard, at most 1,000 to
+# a shard, within blocks of neighbouring leaves, until they are this close.
+MOVABLE, LEAF_BLOCK, CLOSE = 0.001, 64, 0.002
 # A coordinate holds 32 bits of the value and 30 bits that tell equal values apart.
 VALUE_BITS, TIE_BITS = 32, 30
 
@@ -92,6 +100,64 @@ def assign_shards(points: DataFrame, dims: list[str], shards: int) -> DataFrame:
     return points.drop("shards").withColumnRenamed("node", "shard")
 
 
+def _best_exchange(given: np.ndarray, taken: np.ndarray, gap: float) -> tuple[float, int, int]:
+    """What to move from a full shard (sizes ``given``) against what from an
+    emptier one (sorted sizes ``taken``, starting with 0 for nothing) so that
+    half of the ``gap`` moves: the error and both positions."""
+    wanted = given - gap / 2
+    after = np.clip(np.searchsorted(taken, wanted), 1, max(len(taken) - 1, 1))
+    choices = np.stack([after - 1, np.minimum(after, len(taken) - 1)])
+    errors = np.abs(taken[choices] - wanted)
+    best = np.unravel_index(np.argmin(errors), errors.shape)
+    return float(errors[best]), int(best[1]), int(choices[best])
+
+
+def _exchange(leaves: pd.DataFrame) -> pd.DataFrame:
+    """New shards for large documents of neighbouring leaves.  Rows with
+    ``row_id`` -1 hold the bytes of a leaf that stay where they are."""
+    shards, leaf = np.unique(leaves["shard"], return_inverse=True)
+    size, movable = leaves["size"].to_numpy(np.int64), leaves["row_id"].to_numpy() >= 0
+    target = size.sum() / len(shards)
+
+    def improve() -> bool:
+        """Exchange documents between the first two leaves, the most uneven
+        before others, that come closer by it."""
+        loads = np.bincount(leaf, size, len(shards))
+        uneven = np.argsort(-np.abs(loads - target), kind="stable")
+        for one in uneven[np.abs(loads[uneven] - target) > CLOSE * target]:
+            over = loads[one] > target
+            for other in np.argsort(loads if over else -loads, kind="stable"):
+                source, goal = (one, other) if over else (other, one)
+                gap = loads[source] - loads[goal]
+                own, theirs = (np.flatnonzero(movable & (leaf == side)) for side in (source, goal))
+                if gap <= 0:
+                    break
+                if not len(own):
+                    continue
+                theirs = theirs[np.argsort(size[theirs], kind="stable")]
+                error, give, take = _best_exchange(size[own], np.append(0, size[theirs]), gap)
+                if error < 0.45 * gap:  # at least a twentieth of the gap moves
+                    leaf[own[give]] = goal
+                    if take:
+                        leaf[theirs[take - 1]] = source
+                    return True
+        return False
+
+    while improve():
+        pass
+    return pd.DataFrame({"row_id": leaves["row_id"], "new_shard": shards[leaf]})[movable]
+
+
+def even_out(placed: DataFrame, shards: int, total: int) -> DataFrame:
+    """``placed`` with shards of closer sizes; only large documents move."""
+    large = F.col("size") >= MOVABLE * total / shards
+    key = F.when(large, F.col("row_id")).otherwise(-1)
+    leaves = placed.groupBy("shard", key.alias("row_id")).agg(F.sum("size").alias("size"))
+    moves = stored(leaves.withColumn("block", F.floor(F.col("shard") / LEAF_BLOCK)).groupBy("block").applyInPandas(
+        lambda rows: _exchange(rows.sort_values(["shard", "size", "row_id"])), "row_id bigint, new_shard int"), "shard-moves")
+    return placed.join(moves, "row_id", "left").withColumn("shard", F.coalesce("new_shard", "shard")).drop("new_shard")
+
+
 def shard_documents(docs: DataFrame, shards: int | None = SHARDS, target_bytes: int | None = None) -> DataFrame:
     """The shard of every document and its gapless ``slot`` there.
 
@@ -103,16 +169,19 @@ def shard_documents(docs: DataFrame, shards: int | None = SHARDS, target_bytes:
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     size = F.octet_length("text")
     base = stored(docs.select("doc_id", (F.coalesce(size, F.lit(0)) + ROW_BYTES).cast("bigint").alias("size"),
-                              F.crc32(text).alias("text_crc32"), "lang", "source"), "shard-sizes")
-    tie = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(2 ** TIE_BITS))
+                              F.crc32(text).alias("text_crc32"), "lang", "source",
+                              F.monotonically_increasing_id().alias("row_id")), "shard-sizes")
+    # The last ten bits tell repeated rows apart.
+    tie = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(2 ** (TIE_BITS - 10))) * 1024 + F.pmod(F.xxhash64("row_id"), F.lit(1024))
     coordinates = {"x_lang": text_coordinate(base, "lang"), "x_source": text_coordinate(base, "source"),
                    "x_size": number_coordinate(base, "size")}
-    points = base.select("doc_id", "size", "text_crc32", *[
+    points = base.select("doc_id", "size", "text_crc32", "row_id", *[
         (value * 2 ** TIE_BITS + tie).alias(name) for name, value in coordinates.items()])
     rows, total = base.agg(F.count("*"), F.sum("size")).first()
     if shards is None:
         shards = max(1, -(-(total or 0) // target_bytes))
-    placed = assign_shards(points, list(coordinates), shards).withColumn("one", F.lit(1).cast("bigint"))
+    placed = assign_shards(points, list(coordinates), shards).drop(*coordinates)
+    placed = even_out(placed, shards, total or 0).withColumn("one", F.lit(1).cast("bigint"))
     return running_start(placed, ["shard"], ["doc_id", "text_crc32"], "one", "slot", rows) \
         .select("doc_id", "size", "text_crc32", "shard", "slot")
 
