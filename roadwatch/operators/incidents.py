@@ -93,6 +93,31 @@ def incidents(reports: DataFrame, km: float = SAME_KM, minutes: int = SAME_MINUT
         "first.lat", "first.lon", "posts", "accounts")
 
 
+def confirmations(new: DataFrame, known: DataFrame, km: float = SAME_KM, minutes: int = SAME_MINUTES) -> DataFrame:
+    """Which accounts confirm which posts: ``post_id``, ``account`` and
+    ``confirmed_at``, when the later of both reports was collected.
+
+    Two reports confirm each other when their posts and accounts differ and
+    they lie within ``km`` and ``minutes``.  Pairs have one side in ``new`` and
+    the other in ``known``, which also holds the new ones; both sides of a pair
+    are returned.  Reports have ``post_id``, ``user_id``, ``created_at``,
+    ``collected_at``, ``lat`` and ``lon``.
+    """
+    limit = minutes * MINUTE
+    slot = F.floor(F.unix_micros("created_at") / limit)
+    cells = cube("lat", "lon", chord_for_distance(km) * (1 + 1e-9))
+    report = F.struct("post_id", "user_id", "collected_at", "lat", "lon", F.unix_micros("created_at").alias("at"))
+    here = new.select(report.alias("a"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"), around(cells).alias("cubes")).select(
+        "a", "slot", F.inline("cubes"))
+    there = known.select(report.alias("b"), slot.alias("slot"), *[c.alias(n) for c, n in zip(cells, ("cx", "cy", "cz"))])
+    pairs = here.join(there, ["slot", "cx", "cy", "cz"]).filter(
+        (F.col("a.post_id") != F.col("b.post_id")) & (F.col("a.user_id") != F.col("b.user_id"))
+        & (F.abs(F.col("a.at") - F.col("b.at")) <= limit) & (haversine("a.lat", "a.lon", "b.lat", "b.lon") <= km))
+    later = F.greatest("a.collected_at", "b.collected_at").alias("confirmed_at")
+    sides = [F.struct(F.col(f"{x}.post_id").alias("post_id"), F.col(f"{y}.user_id").alias("account"), later) for x, y in ("ab", "ba")]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("post_id", "account").agg(F.min("confirmed_at").alias("confirmed_at"))
+
+
 def match_collisions(reports: DataFrame, collisions: DataFrame, km: float = REPORT_KM,
                      minutes: int = REPORT_MINUTES) -> DataFrame:
     """``reports`` with the collision each most likely reports: the nearest (then

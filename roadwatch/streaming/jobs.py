@@ -1,14 +1,17 @@
 """Streaming jobs: archive ingest with upserts, hourly post counts that
-accept late rows, and live scoring of incoming posts."""
+accept late rows, live scoring of incoming posts, and alerts for accidents that
+a second account reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadwatch.functions.clock import MINUTE
 from roadwatch.operators import archive as ar
 from roadwatch.operators import posts as ps
 from roadwatch.operators.classifier import NaiveBayesModel
+from roadwatch.operators.incidents import SAME_MINUTES, confirmations
 from roadwatch.operators.tokens import Vocabulary, with_clean_tokens, with_features
 from roadwatch.sources.archive_files import relative_path
 from roadwatch.sources.lines import number_lines
@@ -21,6 +24,9 @@ ARCHIVE_TABLE_SCHEMA = ("post_id bigint, path string, line_no bigint, created_at
 QUARANTINE_SCHEMA = "path string, line_no bigint, line string"
 HOURLY_SCHEMA = "hour timestamp, posts bigint, geotagged bigint, late bigint"
 LOCATED_SCHEMA = "post_id bigint, lat double, lon double"
+REPORT_SCHEMA = "post_id bigint, user_id bigint, created_at timestamp, collected_at timestamp, lat double, lon double"
+CONFIRMATION_SCHEMA = "post_id bigint, account bigint, confirmed_at timestamp"
+ALERT_SCHEMA = "post_id bigint, confirmed_at timestamp"
 
 
 def _writer(stream: DataFrame, checkpoint: str, available_now: bool):
@@ -130,6 +136,14 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- live scoring -----------------------------------------------------------
 
+def _accident_reports(posts: DataFrame, model: NaiveBayesModel, vocabulary: Vocabulary, stop_words: list[str]) -> DataFrame:
+    """The posts inside the New York box that the model takes for accident
+    reports, with their position."""
+    inside = ps.within_box(ps.located(posts))
+    feats = with_features(with_clean_tokens(inside, stop_words), vocabulary)
+    return feats.withColumn("prediction", model.predict("features")).where(F.col("prediction") == 1)
+
+
 def incident_posts(posts: DataFrame, model: NaiveBayesModel, vocabulary: Vocabulary,
                    stop_words: list[str], out_dir: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
@@ -139,13 +153,57 @@ def incident_posts(posts: DataFrame, model: NaiveBayesModel, vocabulary: Vocabul
     stream appends through Spark's file sink, whose commit log gives each
     input row exactly one output row across restarts.
     """
-    inside = ps.within_box(ps.located(posts.select("post_id", "text", "geo")))
-    feats = with_features(with_clean_tokens(inside, stop_words), vocabulary)
-    found = (feats.withColumn("prediction", model.predict("features"))
-             .where(F.col("prediction") == 1).select("post_id", "lat", "lon"))
+    found = _accident_reports(posts.select("post_id", "text", "geo"), model, vocabulary, stop_words).select("post_id", "lat", "lon")
     return (_writer(found, checkpoint, available_now).outputMode("append")
             .format("parquet").option("path", out_dir).start())
 
 
 def read_incident_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LOCATED_SCHEMA).parquet(out_dir)
+
+
+# -- confirmed reports --------------------------------------------------------
+
+def confirmed_reports(posts: DataFrame, model: NaiveBayesModel, vocabulary: Vocabulary, stop_words: list[str],
+                      out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Raise an alert for a post as soon as another account reports an accident
+    at the same place and time.
+
+    Each micro-batch adds its reports, what they confirm, and one alert for
+    every post confirmed for the first time to three logs below ``out_dir``.
+    Reports are kept, so posts collected days late still confirm earlier
+    ones; only those created near the time of the new ones are read again.  A
+    batch replayed after a stop finds what it wrote and adds nothing.
+    """
+    reports_dir, confirmed_dir, alerts_dir = (f"{out_dir.rstrip('/')}/{n}" for n in ("reports", "confirmations", "alerts"))
+
+    def confirm(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        found = _accident_reports(batch.select("post_id", "user_id", "created_at", "collected_at", "text", "geo"),
+                                  model, vocabulary, stop_words)
+        write_batch(found.select("post_id", "user_id", "created_at", "collected_at", "lat", "lon").distinct(), reports_dir, batch_id)
+        known = read_all_batches(spark, reports_dir, REPORT_SCHEMA)
+        new = known.where(F.col("batch") == batch_id)
+        moment = F.unix_micros("created_at")
+        first, last = new.agg(F.min(moment) - SAME_MINUTES * MINUTE, F.max(moment) + SAME_MINUTES * MINUTE).first()
+        near = known.where(F.col("created_at").between(*[F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)]))
+        write_batch(confirmations(new, near), confirmed_dir, batch_id)
+        confirmed = read_all_batches(spark, confirmed_dir, CONFIRMATION_SCHEMA).where(F.col("batch") == batch_id)
+        raised = read_all_batches(spark, alerts_dir, ALERT_SCHEMA).select("post_id")
+        write_batch(confirmed.groupBy("post_id").agg(F.min("confirmed_at").alias("confirmed_at")).join(raised, "post_id", "left_anti"),
+                    alerts_dir, batch_id)
+
+    return _writer(posts, checkpoint, available_now).foreachBatch(confirm).start()
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alert as it was raised, with the ``batch`` that raised it."""
+    return read_all_batches(spark, f"{out_dir.rstrip('/')}/alerts", ALERT_SCHEMA)
+
+
+def read_confirmed_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Confirmed posts as known now: when the first confirmation was complete,
+    and the number of accounts that confirm them."""
+    log = read_all_batches(spark, f"{out_dir.rstrip('/')}/confirmations", CONFIRMATION_SCHEMA)
+    accounts = log.groupBy("post_id", "account").agg(F.min("confirmed_at").alias("confirmed_at"))
+    return accounts.groupBy("post_id").agg(F.min("confirmed_at").alias("confirmed_at"), F.count("*").alias("accounts"))

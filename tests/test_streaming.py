@@ -2,6 +2,7 @@
 row exactly once."""
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,25 @@ def test_batches_land_once_and_are_read_in_one_scan(spark, scratch):
     rows = read_all_batches(spark, scratch, "v bigint")
     assert sorted((r.v, r.batch) for r in rows.collect()) == [(0, 0), (1, 1), (2, 2), (10, 10)]
     assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_second_accounts_confirm_reports_once(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    schema = "post_id bigint, user_id bigint, created_at timestamp, collected_at timestamp, text string, geo string"
+    # A model made up for the test: any post with the word "crash" is a report.
+    model = NaiveBayesModel((0, 1), (0.5, 0.5), ((0.1,), (0.9,)), ((0.09,), (0.09,)))
+    noon = datetime(2015, 1, 5, 12)
+
+    def post(post_id, user, minute, day, lat=40.7, text="crash"):
+        geo = f"{{'type': 'Point', 'coordinates': [{lat}, -74.0]}}"
+        return post_id, user, noon + timedelta(minutes=minute), noon + timedelta(days=day), text, geo
+    arrivals = [[post(1, 10, 0, 1), post(2, 10, 5, 1), post(3, 11, 5, 1, text="tea"), post(4, 12, 31, 1), post(5, 13, 0, 1, lat=40.71)],
+                [post(6, 14, 30, 2), post(6, 14, 30, 2), post(1, 10, 0, 2)], [post(7, 15, -30, 9)]]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        for _ in range(2):  # the second run finds nothing new
+            jobs.confirmed_reports(_stream(spark, schema, landing), model, Vocabulary(("crash",), (True,)), [], out, ck).awaitTermination()
+    found = {r.post_id: ((r.confirmed_at - noon).days, r.accounts) for r in jobs.read_confirmed_reports(spark, out).collect()}
+    # 2 and 4 are 26 minutes apart, 1 and 4 are 31; 7 came days late and reaches only 1.
+    assert found == {1: (2, 2), 2: (1, 2), 4: (1, 2), 6: (2, 2), 7: (9, 1)}
+    assert sorted((r.post_id, r.batch) for r in jobs.read_alerts(spark, out).collect()) == [(1, 1), (2, 0), (4, 0), (6, 1), (7, 2)]
