@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from roadwatch.operators.sizing import shuffled
 from roadwatch.session import kept
 
 
+def _drawn(member: Column | str, draw: int) -> Column:
+    """A member behind a number drawn for it; each ``draw`` orders members anew."""
+    member = F.col(member) if isinstance(member, str) else member
+    return F.struct(F.xxhash64(member, F.lit(draw)).alias("order"), member.alias("id"))
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``member`` and ``group``, the smallest member of its group, for every
     id in ``links``.
 
     ``links`` has two columns of ids that can be ordered; direction, repeats and
-    links to itself do not matter.  In each round a member takes the smallest
-    group among its neighbours' and then that group's own, so a long chain
-    halves with every round.  Each round is stored, so none repeats the rounds
-    before it.
+    links to itself do not matter.  In each round every member merges into the
+    first of itself and its neighbours in a random order, and only links
+    between merged members go on.  So the links left shrink by a constant share
+    a round, also along chains, and the rounds together cost little more than
+    the first.
     """
     a, b = links.columns
     both = links.select(F.col(a).alias("member"), F.col(b).alias("other"))
     both = kept(both.union(both.select("other", "member")).distinct(), "links")
-    groups = kept(both.groupBy("member").agg(F.min("other").alias("group")).select(
-        "member", F.least("member", "group").alias("group")), "groups")
-    while True:
-        named = groups.select(F.col("member").alias("other"), F.col("group").alias("near"))
-        nearest = both.join(named, "other").groupBy("member").agg(F.min("near").alias("near"))
-        taken = groups.join(nearest, "member").select("member", F.least("group", "near").alias("group"), F.col("group").alias("was"))
-        jump = groups.select(F.col("member").alias("group"), F.col("group").alias("further"))
-        moved = kept(taken.join(jump, "group").select(
-            "member", F.least("group", "further").alias("group"), "was"), "groups")
-        groups = moved.drop("was")
-        if moved.filter(F.col("group") != F.col("was")).isEmpty():
-            return groups
+    merged: list[DataFrame] = []
+    left = both.filter("member != other")
+    while not left.isEmpty():
+        draw = len(merged)
+        into = kept(left.groupBy("member").agg(F.min(_drawn("other", draw)).alias("first")).select(
+            "member", F.least("first", _drawn("member", draw))["id"].alias("into")), "merged")
+        merged.append(into)
+        half = left.join(shuffled(into), "member").select(F.col("into").alias("a"), F.col("other").alias("member"))
+        left = kept(half.join(shuffled(into), "member").filter("a != into").select(
+            F.col("a").alias("member"), F.col("into").alias("other")).distinct(), "links")
+
+    # Back from the last round: where a member merged into ends up, it ends up too.
+    ends = both.select("member", F.col("member").alias("end")).limit(0)
+    for into in reversed(merged):
+        later = ends.select(F.col("member").alias("into"), "end")
+        ends = kept(into.join(shuffled(later), "into", "left").select("member", F.coalesce("end", "into").alias("end")), "ends")
+    alone = both.select("member").distinct().join(shuffled(ends), "member", "left").select("member", F.coalesce("end", "member").alias("end"))
+    smallest = alone.groupBy("end").agg(F.min("member").alias("group"))
+    return kept(alone.join(shuffled(smallest), "end").select("member", "group"), "groups")

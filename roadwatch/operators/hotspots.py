@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from roadwatch.functions.geo import chord_for_distance, haversine
 from roadwatch.operators.components import linked_groups
 from roadwatch.operators.incidents import around, cube
+from roadwatch.operators.sizing import shuffled
 from roadwatch.session import kept
 
 NEAR_KM = 0.2
@@ -40,7 +41,8 @@ def _spots(accidents: DataFrame, km: float, dense_from: int) -> DataFrame:
         F.sum(F.coalesce("casualties", F.lit(0))).alias("casualties"))
     points = kept(points.select("*", *[c.alias(n) for c, n in zip(cube("lat", "lon", side), ("tx", "ty", "tz"))]), "accident-spots")
     full = points.groupBy("tx", "ty", "tz").agg(F.min("spot").alias("hub"), F.sum("accidents").alias("inside"))
-    return kept(points.join(full.filter(F.col("inside") >= dense_from).drop("inside"), ["tx", "ty", "tz"], "left"), "accident-spots")
+    hubs = full.filter(F.col("inside") >= dense_from).drop("inside")
+    return kept(points.join(shuffled(hubs), ["tx", "ty", "tz"], "left"), "accident-spots")
 
 
 def _near_pairs(spots: DataFrame, km: float) -> DataFrame:
@@ -49,7 +51,7 @@ def _near_pairs(spots: DataFrame, km: float) -> DataFrame:
     cells = cube("lat", "lon", chord_for_distance(km) * (1 + 1e-9))
     left = spots.filter("hub IS NULL").select("spot", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.inline(around(cells)))
     right = spots.select(F.col("spot").alias("other"), "lat", "lon", "accidents", *[c.alias(n) for c, n in zip(cells, ("cx", "cy", "cz"))])
-    return kept(left.join(right, ["cx", "cy", "cz"]).filter(haversine("s_lat", "s_lon", "lat", "lon") <= km)
+    return kept(left.join(shuffled(right), ["cx", "cy", "cz"]).filter(haversine("s_lat", "s_lon", "lat", "lon") <= km)
                 .select("spot", "other", "accidents"), "near-accidents")
 
 
@@ -63,15 +65,15 @@ def _joined_full_cubes(spots: DataFrame, links: DataFrame, km: float) -> DataFra
     hubs = full.filter("hub = spot").select("hub", "lat", "lon", "tx", "ty", "tz")
     steps = F.array(*[F.struct(*[(F.col(c) + d).alias(c) for c, d in zip(("tx", "ty", "tz"), s)]) for s in _STEPS])
     ahead = hubs.select(F.col("hub").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.inline(steps))
-    pairs = kept(ahead.join(hubs, ["tx", "ty", "tz"]).select(
+    pairs = kept(ahead.join(shuffled(hubs), ["tx", "ty", "tz"]).select(
         "a", F.col("hub").alias("b"), (haversine("a_lat", "a_lon", "lat", "lon") <= km).alias("near")), "cube-pairs")
     groups = linked_groups(links.union(pairs.filter("near").select("a", "b")).union(hubs.select("hub", "hub")))
 
     def group_of(side: str) -> DataFrame:
-        return groups.select(F.col("member").alias(side), F.col("group").alias(f"{side}_group"))
+        return shuffled(groups.select(F.col("member").alias(side), F.col("group").alias(f"{side}_group")))
     apart = pairs.join(group_of("a"), "a").join(group_of("b"), "b").filter("a_group != b_group")
     own = full.select(F.col("hub").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"))
-    met = apart.join(own, "a").join(full.select(F.col("hub").alias("b"), "lat", "lon"), "b").filter(
+    met = apart.join(shuffled(own), "a").join(shuffled(full.select(F.col("hub").alias("b"), "lat", "lon")), "b").filter(
         haversine("a_lat", "a_lon", "lat", "lon") <= km).select("a_group", "b_group").distinct()
     return linked_groups(groups.select("member", "group").union(met))
 
@@ -91,15 +93,15 @@ def accident_clusters(accidents: DataFrame, km: float = NEAR_KM, dense_from: int
     crowded = near.groupBy("spot").agg(F.sum("accidents").alias("around")).filter(F.col("around") >= dense_from)
     # Every dense spot with the member that stands for it in the links.
     dense = kept(spots.filter("hub IS NOT NULL").select("spot", "hub").union(crowded.select("spot", F.col("spot").alias("hub"))), "dense-spots")
-    reached = near.select("spot", "other").join(dense.select(F.col("spot").alias("other"), F.col("hub").alias("other_hub")), "other")
-    links = reached.join(dense, "spot").select("hub", "other_hub")
+    reached = near.select("spot", "other").join(shuffled(dense.select(F.col("spot").alias("other"), F.col("hub").alias("other_hub"))), "other")
+    links = reached.join(shuffled(dense), "spot").select("hub", "other_hub")
     groups = _joined_full_cubes(spots, links, km)
 
-    inner = dense.join(groups, dense["hub"] == groups["member"]).select("spot", "group", F.lit(True).alias("is_dense"))
-    edge = reached.join(dense, "spot", "left_anti").join(groups, F.col("other_hub") == groups["member"]).select(
+    inner = dense.join(shuffled(groups), dense["hub"] == groups["member"]).select("spot", "group", F.lit(True).alias("is_dense"))
+    edge = reached.join(shuffled(dense), "spot", "left_anti").join(shuffled(groups), F.col("other_hub") == groups["member"]).select(
         "spot", "group", F.lit(False).alias("is_dense")).distinct()
     weight = F.when(F.col("is_dense"), F.col("accidents"))
-    return inner.union(edge).join(spots, "spot").groupBy(F.col("group").alias("cluster_id")).agg(
+    return inner.union(edge).join(shuffled(spots), "spot").groupBy(F.col("group").alias("cluster_id")).agg(
         F.sum("accidents").alias("accidents"), F.sum(weight).alias("dense"), F.sum("fatal").alias("fatal"),
         F.sum("casualties").alias("casualties"), (F.sum(F.col("lat") * weight) / F.sum(weight)).alias("lat"),
         (F.sum(F.col("lon") * weight) / F.sum(weight)).alias("lon"))

@@ -29,6 +29,16 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if rows <= limit else df
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` so that a join with it shuffles both sides.
+
+    For sides that grow with the input.  Spark guesses their size from
+    compressed files, or from the rows before an array is unfolded, and may
+    take a large side for a small one, which it would gather in the driver.
+    """
+    return df.hint("merge")
+
+
 def small_rows(df: DataFrame, limit: int, order: str | None = None) -> list | None:
     """The rows of ``df`` (in ``order``) when it has at most ``limit`` rows,
     else None.  One job: at most ``limit + 1`` rows ever reach the driver."""

@@ -14,6 +14,7 @@ from roadwatch.operators import archive, components, incidents, places
 from roadwatch.operators.accidents import calendar_year
 from roadwatch.operators.posts import latest_copy
 from roadwatch.plans import stored_jobs, text_jobs
+from roadwatch.session import kept
 
 START = datetime(2015, 1, 5, 12)
 REPORT = "post_id bigint, user_id bigint, created_at timestamp, lat double, lon double"
@@ -33,6 +34,21 @@ def test_groups_of_chains_and_pairs(spark):
     assert found == {**{i: 0 for i in range(60)}, 100: 100, 101: 100, 102: 102, 103: 102, 104: 104}
 
 
+def test_links_left_shrink_with_every_round(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        table = kept(df, name)
+        sizes.append(table.count())
+        return table
+    monkeypatch.setattr(components, "kept", counted)
+    side = 40  # a square of points, each linked to the next in its row and column
+    links = [(i, j) for i in range(side * side) for j in (i + 1, i + side) if j < side * side and (j % side or j == i + side)]
+    found = components.linked_groups(spark.createDataFrame(links, "a int, b int"))
+    assert {r.group for r in found.collect()} == {0}
+    assert sum(sizes) < 6 * sizes[0]
+
+
 def test_incidents_match_all_pairs(spark):
     rng = random.Random(7)
     rows = [(i, rng.randrange(40), START + timedelta(seconds=rng.randrange(6 * 3600)),
