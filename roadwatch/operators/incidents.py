@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from roadwatch.functions.clock import MINUTE, clock_reading, reading_date, written_reading
 from roadwatch.functions.geo import NYC_BOX, Box, chord_for_distance, haversine, in_box, unit_vector
 from roadwatch.operators.components import linked_groups
+from roadwatch.operators.sizing import shuffled
 from roadwatch.session import kept
 
 SAME_KM, SAME_MINUTES = 0.5, 30
@@ -53,7 +54,7 @@ def same_incident_links(reports: DataFrame, km: float = SAME_KM, minutes: int =
     rows = reports.select("post_id", "lat", "lon", moment.alias("at"), F.floor(moment / limit).alias("slot"))
     spots = kept(rows.groupBy("lat", "lon", "slot").agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.min("post_id").alias("spot")), "report-spots")
-    in_spot = rows.join(spots, ["lat", "lon", "slot"]).select(F.col("post_id").alias("a"), F.col("spot").alias("b"))
+    in_spot = rows.join(shuffled(spots), ["lat", "lon", "slot"]).select(F.col("post_id").alias("a"), F.col("spot").alias("b"))
 
     chord = chord_for_distance(km)
     tight = spots.select("spot", "slot", *[c.alias(n) for c, n in zip(
@@ -83,12 +84,12 @@ def incidents(reports: DataFrame, km: float = SAME_KM, minutes: int = SAME_MINUT
     groups = linked_groups(same_incident_links(rows, km, minutes))
     # Posts and accounts are counted in two steps, so that an incident with a
     # large share of all posts is combined before it is gathered.
-    placed = rows.join(groups.withColumnRenamed("member", "post_id"), "post_id")
+    placed = rows.join(shuffled(groups.withColumnRenamed("member", "post_id")), "post_id")
     first = F.struct("created_at", "post_id", "lat", "lon")
     by_post = placed.groupBy("group", "post_id").agg(F.min(first).alias("first"), F.max("created_at").alias("last_at"))
     by_user = placed.select("group", "user_id").distinct().groupBy("group").agg(F.count("user_id").alias("accounts"))
     totals = by_post.groupBy("group").agg(F.min("first").alias("first"), F.max("last_at").alias("last_at"), F.count("*").alias("posts"))
-    return totals.join(by_user, "group").select(
+    return totals.join(shuffled(by_user), "group").select(
         F.col("group").alias("incident_id"), F.col("first.created_at").alias("first_at"), "last_at",
         "first.lat", "first.lon", "posts", "accounts")
 
@@ -110,7 +111,7 @@ def confirmations(new: DataFrame, known: DataFrame, km: float = SAME_KM, minutes
     here = new.select(report.alias("a"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"), around(cells).alias("cubes")).select(
         "a", "slot", F.inline("cubes"))
     there = known.select(report.alias("b"), slot.alias("slot"), *[c.alias(n) for c, n in zip(cells, ("cx", "cy", "cz"))])
-    pairs = here.join(there, ["slot", "cx", "cy", "cz"]).filter(
+    pairs = here.join(shuffled(there), ["slot", "cx", "cy", "cz"]).filter(
         (F.col("a.post_id") != F.col("b.post_id")) & (F.col("a.user_id") != F.col("b.user_id"))
         & (F.abs(F.col("a.at") - F.col("b.at")) <= limit) & (haversine("a.lat", "a.lon", "b.lat", "b.lon") <= km))
     later = F.greatest("a.collected_at", "b.collected_at").alias("confirmed_at")
@@ -140,12 +141,12 @@ def match_collisions(reports: DataFrame, collisions: DataFrame, km: float = REPO
     spots = reports.select("created_at", "lat", "lon").distinct().select(
         "*", at.alias("at"), F.floor(at / limit).alias("slot"), *[c.alias(n) for c, n in zip(cube("lat", "lon", side), ("cx", "cy", "cz"))])
     distance, delay = haversine("lat", "lon", "c_lat", "c_lon"), F.col("at") - F.col("happened")
-    best = (spots.join(keyed, ["cx", "cy", "cz", "slot"])
+    best = (spots.join(shuffled(keyed), ["cx", "cy", "cz", "slot"])
             .select("created_at", "lat", "lon", F.struct(
                 distance.alias("distance_km"), "collision_id", (delay / MINUTE).cast("double").alias("minutes")).alias("found"))
             .filter((F.col("found.distance_km") <= km) & F.col("found.minutes").between(0, minutes))
             .groupBy("created_at", "lat", "lon").agg(F.min("found").alias("found")))
-    return reports.join(best, ["created_at", "lat", "lon"], "left").select(
+    return reports.join(shuffled(best), ["created_at", "lat", "lon"], "left").select(
         *[reports[c] for c in reports.columns], "found.collision_id", "found.distance_km", "found.minutes")
 
 

@@ -49,6 +49,15 @@ def test_links_left_shrink_with_every_round(spark, monkeypatch):
     assert sum(sizes) < 6 * sizes[0]
 
 
+def test_collisions_are_not_gathered_in_the_driver(spark):
+    reports = spark.createDataFrame([(1, START, 40.7, -74.0)], "post_id bigint, created_at timestamp, lat double, lon double")
+    collisions = spark.createDataFrame([(5, START.date(), "7:00", 40.7, -74.0)],
+                                       "collision_id bigint, crash_date date, crash_time string, latitude double, longitude double")
+    matched = incidents.match_collisions(kept(reports, "reports"), kept(collisions, "collisions"))
+    assert "Broadcast" not in matched._jdf.queryExecution().executedPlan().toString()
+    assert [r.collision_id for r in matched.collect()] == [5]
+
+
 def test_incidents_match_all_pairs(spark):
     rng = random.Random(7)
     rows = [(i, rng.randrange(40), START + timedelta(seconds=rng.randrange(6 * 3600)),
