@@ -10,24 +10,25 @@ labelled documents use.  The restored words are then scored by a logistic
 model of whole words and word beginnings learned from labels.
 
 The character model counts all documents; its size is fixed by the alphabet.
-The classifier is fitted on at most ``MAX_LABELLED`` labelled documents.
+The classifier is fitted on all labelled documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.llm.common import stored
 
-MAX_LABELLED = 20_000  # labelled documents the classifier is fitted on
+MAX_SENT_LABELS = 1_000_000  # labels that every executor may hold at once
 MAX_FEATURES = 5_000  # words and word beginnings it may use
 MIN_FEATURE_DOCS = 3
 MAX_LEXICON = 20_000  # known words that help to divide spaced letters
@@ -210,23 +211,27 @@ class WordFeatures:
         return found
 
 
-def all_features(words: set[str]) -> set[str]:
-    return words | {w[:k] + "-" for w in words for k in PREFIXES if len(w) >= k}
+def _all_features(words: Column) -> Column:
+    """The words of an array and their beginnings, each once."""
+    beginnings = [F.array_distinct(F.transform(F.filter(words, lambda w: F.char_length(w) >= k),
+                                               lambda w: F.concat(F.substring(w, 1, k), F.lit("-")))) for k in PREFIXES]
+    return F.concat(words, *beginnings)
 
 
-def _fit(rows: list[np.ndarray], labels: np.ndarray, width: int, penalty: float = 1.0) -> np.ndarray:
-    """Weights of an L2-penalised logistic model of present features; the last
-    weight is the intercept."""
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.concatenate(rows).astype(int) if rows else np.zeros(0, int)
-    weights, step_sum = np.zeros(width + 1), np.full(width + 1, 1e-8)
-    for _ in range(400):
-        logits = np.bincount(row, weights[column], len(rows)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels
-        slope = np.append(np.bincount(column, error[row], width) + penalty * weights[:-1], error.sum())
-        step_sum += slope ** 2
-        weights -= 0.5 * slope / np.sqrt(step_sum)
-    return weights
+def _fit(rows: DataFrame, names: list[str], penalty: float = 1.0) -> tuple[np.ndarray, float]:
+    """Weights and intercept of an L2-penalised logistic model of the features
+    among the ``words`` of every row; ``toxic`` is the label."""
+    def numbers(words: pd.Series) -> pd.Series:
+        features, number = WordFeatures(names), {name: i for i, name in enumerate(names)}
+        return words.map(lambda w: sorted(number[f] for f in features.present(set(w))))
+
+    width = len(names)
+    vector = F.udf(lambda present: Vectors.sparse(width, present, [1.0] * len(present)), VectorUDT())
+    examples = stored(rows.select(F.col("toxic").cast("double").alias("label"),
+                                  F.pandas_udf(numbers, "array<int>")("words").alias("present")), "labelled-features")
+    model = LogisticRegression(regParam=penalty / examples.count(), standardization=False, maxIter=100).fit(
+        examples.select("label", vector("present").alias("features")))
+    return model.coefficients.toArray(), model.intercept
 
 
 def word_costs(docs: DataFrame) -> dict[str, float]:
@@ -238,47 +243,38 @@ def word_costs(docs: DataFrame) -> dict[str, float]:
     return {r.word: math.log(total / r.n) for r in common.collect()}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray,
-                 max_labelled: int = MAX_LABELLED) -> tuple[dict[str, float], dict[str, float]]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[str, float], dict[str, float]]:
     """Weights by feature, the intercept under the empty string, and the costs
-    of known words.
+    of known words, learned from every document with a label.
 
-    ``labels`` has ``doc_id`` and ``toxic``; the labelled rows used are the
-    first ``max_labelled`` in an order given by a hash of the id.
+    ``labels`` has ``doc_id`` and ``toxic``.
     """
-    chosen = (labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    known = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled-texts")
-    toxic, clean = known.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    if not toxic or not clean:
-        return {"": 30.0 if toxic else -30.0}, {}
+    marks = stored(labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
+    # Few enough labels go to the texts; else both are shuffled.
+    marks = F.broadcast(marks) if marks.count() <= MAX_SENT_LABELS else marks.hint("merge")
+    known = docs.select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
     grams, costs = model.tolist(), word_costs(known)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def restore(texts: pd.Series) -> pd.Series:
         cache, lexicon = {}, Lexicon(costs)
-        uses = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for label, text in zip(batch["toxic"], batch["text"]):
-                uses[int(label == 1)].update(all_features(restored_words(text, grams, cache, lexicon)))
-        names = list(uses[1].keys() | uses[0].keys())
-        yield pd.DataFrame({"feature": names, "toxic": [uses[1][n] for n in names], "clean": [uses[0][n] for n in names]})
+        return texts.map(lambda t: sorted(restored_words(t, grams, cache, lexicon)))
+
+    rows = stored(known.select("toxic", F.pandas_udf(restore, "array<string>")("text").alias("words")), "labelled-words")
+    toxic, clean = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or not clean:
+        return {"": 30.0 if toxic else -30.0}, {}
 
     # Features that are most over-represented in toxic documents.
-    excess = F.sum("toxic") / toxic - F.sum("clean") / clean
-    best = (known.mapInPandas(count, "feature string, toxic bigint, clean bigint").groupBy("feature")
-            .agg(F.sum("toxic").alias("n"), excess.alias("excess"))
-            .filter((F.col("n") >= MIN_FEATURE_DOCS) & (F.col("excess") > 0))
+    uses = rows.select("toxic", F.explode(_all_features(F.col("words"))).alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("n"), F.count_if(~F.col("toxic")).alias("clean"))
+    excess = F.col("n") / toxic - F.col("clean") / clean
+    best = (uses.select("feature", "n", excess.alias("excess")).filter((F.col("n") >= MIN_FEATURE_DOCS) & (F.col("excess") > 0))
             .orderBy(F.desc("excess"), "feature").limit(MAX_FEATURES))
     names = [r.feature for r in best.collect()]
-
-    def numbers(texts: pd.Series) -> pd.Series:
-        cache, lexicon = {}, Lexicon(costs)
-        features, number = WordFeatures(names), {name: i for i, name in enumerate(names)}
-        return texts.map(lambda t: sorted(number[f] for f in features.present(restored_words(t, grams, cache, lexicon))))
-
-    rows = known.select("toxic", F.pandas_udf(numbers, "array<int>")("text").alias("present")).collect()
-    weights = _fit([np.array(r.present, int) for r in rows], np.array([r.toxic for r in rows]), len(names))
-    return {"": float(weights[-1])} | {name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-3}, costs
+    if not names:
+        return {"": math.log(toxic / clean)}, costs
+    weights, intercept = _fit(rows, names)
+    return {"": float(intercept)} | {name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-3}, costs
 
 
 def toxicity_score(text: Column, model: np.ndarray, weights: dict[str, float], costs: dict[str, float]) -> Column:

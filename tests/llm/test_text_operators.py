@@ -202,6 +202,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert any(r.held_out for r in result)
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Documents made up for the test.  The toxic ones come last in the order of hashed ids.
+    order = [r.id for r in spark.range(27_000).orderBy(F.xxhash64("id"), "id").collect()]
+    toxic = set(order[-1000:])
+    rows = [(i, "a horrid stone" if i in toxic else "a green stone", int(i in toxic)) for i in order]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    report = toxicity.toxicity_report(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert {r.doc_id for r in report.filter("predicted = 1").collect()} == toxic
+
+
 def test_token_counts_match_the_tokenizer_library():
     from tokenizers import Tokenizer, models
     pieces, byte_fallback = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
