@@ -300,19 +300,21 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, dict[str, float], dict[str, float]]:
     """The character model of ``docs``, and the weights and known words learned
-    from the labels of documents that are not held out."""
+    from all ``labels``."""
     model = letter_model(docs)
-    return model, *fit_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))), model)
+    return model, *fit_toxicity(docs, labels, model)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score and decision for every document; an empty table gives an empty
-    result, and repeated rows get equal scores."""
-    score = toxicity_score(F.col("text"), *train_toxicity(docs, labels))
+    """Score and decision for every document, learned from the labels of those
+    that are not held out; an empty table gives an empty result, and repeated
+    rows get equal scores."""
+    score = toxicity_score(F.col("text"), *train_toxicity(docs, labels.filter(~held_out(F.col("doc_id")))))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the model calls toxic."""
+    """``docs`` without the documents that a model learned from all labels calls
+    toxic."""
     return docs.filter(toxicity_score(F.col("text"), *train_toxicity(docs, labels)) < 0.5)

@@ -212,6 +212,14 @@ def test_toxicity_learns_from_every_label(spark):
     assert {r.doc_id for r in report.filter("predicted = 1").collect()} == toxic
 
 
+def test_removal_of_toxic_documents_learns_from_every_label(spark):
+    # Documents made up for the test.  The toxic ones are those that a report holds out.
+    ids = spark.range(200).withColumnRenamed("id", "doc_id").withColumn("toxic", toxicity.held_out(F.col("doc_id")).cast("int"))
+    docs = ids.select("doc_id", F.when(F.col("toxic") == 1, "a horrid stone").otherwise("a green stone").alias("text"))
+    left = {r.doc_id for r in toxicity.without_toxic(docs, ids).collect()}
+    assert left == {r.doc_id for r in ids.filter("toxic = 0").collect()}
+
+
 def test_token_counts_match_the_tokenizer_library():
     from tokenizers import Tokenizer, models
     pieces, byte_fallback = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
