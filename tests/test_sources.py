@@ -176,3 +176,23 @@ def test_geo_with_one_number_has_no_position(spark):
     from roadwatch.functions.geo import parse_geo
     row = spark.sql("select \"{'coordinates': [40.7, None]}\" as geo").select(parse_geo(F.col("geo")).alias("p")).first()
     assert (row.p.lat, row.p.lon) == (None, None)
+
+
+def test_many_small_archive_files_share_tasks(spark, scratch):
+    from roadwatch.sources.archive_files import compact_archive, read_archive_lines, read_compacted
+    root, n = os.path.join(scratch, "archive"), 8 * spark.sparkContext.defaultParallelism
+    names = [f"01/0{i % 3}/{kind}{i}.json" for i in range(n) for kind in ("", "_")]
+    names += ["01/_late/a.json", "01/_day=1.json", "01/final.json", "02/merged/b.json", "02/00/c.json"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w") as f:
+            f.write(f"{name}\n\n")
+    left_out = (f"{root}/01/final.json", f"{root}/02/merged")
+    kept = sorted(set(names) - {"01/final.json", "02/merged/b.json"})
+    lines = read_archive_lines(spark, root, left_out)
+    assert sorted((r.path, r.line_no, r.line) for r in lines.collect()) == [(p, i, x) for p in kept for i, x in enumerate((p, ""))]
+    # A task for every file would cost more than reading it.
+    assert lines.rdd.getNumPartitions() < n
+    compact_archive(spark, root, os.path.join(root, "out"), files=2, exclude=left_out)
+    compact_archive(spark, root, os.path.join(root, "out"), files=2, exclude=left_out)
+    assert sorted(r.line for r in read_compacted(spark, os.path.join(root, "out")).collect()) == [""] * len(kept) + kept
