@@ -57,9 +57,13 @@ def parse_geo(c: Column | str) -> Column:
     text = F.regexp_replace(text, r"\bTrue\b", "true")
     text = F.regexp_replace(text, r"\bFalse\b", "false")
     coords = F.from_json(text, "coordinates array<double>").getField("coordinates")
-    ok = F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
-    return F.struct(F.when(ok, F.get(coords, 0)).alias("lat"),
-                    F.when(ok, F.get(coords, 1)).alias("lon"))
+
+    def point(c: Column) -> Column:
+        ok = F.get(c, 0).isNotNull() & F.get(c, 1).isNotNull()
+        return F.struct(F.when(ok, F.get(c, 0)).alias("lat"), F.when(ok, F.get(c, 1)).alias("lon"))
+    # Inside the function the list is a value, so each text is parsed once and
+    # not for every use of the list.
+    return F.get(F.transform(F.array(coords), point), 0)
 
 
 def in_box(lat: Column | str, lon: Column | str, box: Box = NYC_BOX) -> Column:
