@@ -317,7 +317,9 @@ def incident_posts_per_day(spark: SparkSession, tables_dir: str, model_dir: str
 
 def incident_post_map_points(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Located accident posts as numbered map points with radius 5."""
-    found = located_incidents(spark, tables_dir, model_dir).select("post_id", "lat", "lon")
+    # Sorting reads its rows twice, the first time to find the ranges; what was
+    # found is stored, so that posts are scored once.
+    found = kept(located_incidents(spark, tables_dir, model_dir).select("post_id", "lat", "lon"), "map-points")
     numbered = with_row_index(found, ["post_id", "lat", "lon"], "sno")
     return numbered.select("sno", F.lit(None).cast("string").alias("place"), "lat", "lon",
                            F.lit(5).alias("radius"))

@@ -231,3 +231,13 @@ def test_merging_a_batch_equals_upserting_everything(spark):
     whole = ps.latest_copy(cast(first + second))
     rows = lambda df: sorted((r.post_id, r.text, r.copies) for r in df.collect())
     assert rows(merged) == rows(whole) == [(1, "a2", 2), (2, "b", 2), (3, "c", 1)]
+
+
+def test_map_points_are_numbered_from_stored_rows(spark, sf0001, monkeypatch):
+    from roadwatch.plans import text_jobs
+    numbered, number = [], text_jobs.with_row_index
+    monkeypatch.setattr(text_jobs, "with_row_index", lambda df, *args: numbered.append(df) or number(df, *args))
+    points = text_jobs.incident_post_map_points(spark, sf0001).collect()
+    assert sorted(p.sno for p in points) == list(range(numbered[0].count()))
+    # Sorting reads its input twice, so posts must have been scored before.
+    assert "Generate" not in numbered[0]._jdf.queryExecution().optimizedPlan().toString()
