@@ -35,12 +35,14 @@ def parsed(lines: DataFrame, line: str = "line") -> DataFrame:
     # anything behind it, but not as the value of an object too.
     records = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), f"array<struct<{ARCHIVE_FIELDS}>>")
     alone = F.from_json(F.concat(F.lit('{"r":'), F.col(line), F.lit("}")), "r struct<id: bigint, delete: struct<status: struct<id: bigint>>>")
-    j = F.when((F.size(records) == 1) & alone["r"].isNotNull(), F.get(records, 0))
+    # Both are read several times below, but computed once per line.
+    once = with_fields_once(spread_rows(lines), F.struct(records.alias("_records"), alone["r"].isNotNull().alias("_alone")))
+    j = F.when((F.size("_records") == 1) & F.col("_alone"), F.get("_records", 0))
     kind = (F.when(F.col(line).rlike(r"^\s*$"), "empty")
             .when(j.getField("id").isNotNull() & j.getField("text").isNotNull(), "post")
             .when(j.getField("delete").isNotNull(), "delete")
             .otherwise("broken"))
-    return with_fields_once(spread_rows(lines), F.struct(j.alias("_j"), kind.alias("kind")))
+    return once.select(*lines.columns, j.alias("_j"), kind.alias("kind"))
 
 
 def hour_folder(path: str = "path") -> Column:

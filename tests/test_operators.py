@@ -233,6 +233,14 @@ def test_merging_a_batch_equals_upserting_everything(spark):
     assert rows(merged) == rows(whole) == [(1, "a2", 2), (2, "b", 2), (3, "c", 1)]
 
 
+def test_texts_are_parsed_once(spark):
+    from roadwatch.operators import archive, posts
+    lines = spark.createDataFrame([("a", 0, "{}")], "path string, line_no bigint, line string")
+    tagged = spark.createDataFrame([(1, "{}")], "post_id bigint, geo string")
+    for df, parses in [(archive.flatten_posts(lines), 2), (archive.broken_lines(lines), 2), (posts.located(tagged), 1)]:
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == parses
+
+
 def test_map_points_are_numbered_from_stored_rows(spark, sf0001, monkeypatch):
     from roadwatch.plans import text_jobs
     numbered, number = [], text_jobs.with_row_index
