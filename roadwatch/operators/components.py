@@ -26,8 +26,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     the first.
     """
     a, b = links.columns
-    both = links.select(F.col(a).alias("member"), F.col(b).alias("other"))
-    both = kept(both.union(both.select("other", "member")).distinct(), "links")
+    # Both directions come from one pass over the links, which may be costly to find.
+    both = kept(links.select(F.inline(F.array(*[F.struct(F.col(x).alias("member"), F.col(y).alias("other")) for x, y in ((a, b), (b, a))])))
+                .distinct(), "links")
     merged: list[DataFrame] = []
     left = both.filter("member != other")
     while not left.isEmpty():

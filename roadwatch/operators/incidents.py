@@ -1,9 +1,9 @@
 """Incidents behind located accident posts: which posts report the same one,
 which official collision they report, and both sides day by day.
 
-Distance and time limits are turned into keys.  Points fall into cubes whose
-side is the distance limit, times into slots as long as the time limit, so
-whatever is near lies in the same or a neighbouring cube and slot, and all
+Distance and time limits are turned into keys.  Places and times fall into
+blocks a few limits wide.  One side of a comparison stands in its own block, the
+other in every block that its limits reach into, mostly just one or two, so all
 comparisons are equi-joins.
 """
 
@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roadwatch.functions.clock import MINUTE, clock_reading, reading_date, written_reading
-from roadwatch.functions.geo import NYC_BOX, Box, chord_for_distance, haversine, in_box, unit_vector
+from roadwatch.functions.geo import EARTH_RADIUS_KM, NYC_BOX, Box, chord_for_distance, haversine, in_box, unit_vector
 from roadwatch.operators.components import linked_groups
 from roadwatch.operators.sizing import shuffled
 from roadwatch.session import kept
@@ -23,19 +23,49 @@ from roadwatch.session import kept
 SAME_KM, SAME_MINUTES = 0.5, 30
 REPORT_KM, REPORT_MINUTES = 1.0, 60
 
+# Blocks are so many limits wide, at least 2.  Wider ones need fewer copies of a
+# row, but hold more rows to compare.
+BLOCK_LIMITS = 3
+BLOCK = ["block_x", "block_y", "block_z", "block_time"]
+
 
 def cube(lat: Column | str, lon: Column | str, side: float) -> list[Column]:
     """The cube of a point on the unit sphere as three numbers."""
     return [F.floor(v / side).cast("bigint") for v in unit_vector(lat, lon)]
 
 
-def around(cells: list[Column], later_slot: Column | None = None) -> Column:
-    """The 27 cubes around a cube as an array of (cx, cy, cz), each with the
-    given time slot and the one before it if there is one."""
-    slots = [] if later_slot is None else [later_slot, later_slot - 1]
-    cubes = [[(c + d).alias(n) for c, d, n in zip(cells, step, ("cx", "cy", "cz"))]
-             for step in itertools.product((-1, 0, 1), repeat=3)]
-    return F.array(*[F.struct(*c, *extra) for c in cubes for extra in ([[s.alias("slot")] for s in slots] or [[]])])
+def around(cells: list[Column]) -> Column:
+    """The 27 cubes around a cube as an array of (cx, cy, cz)."""
+    return F.array(*[F.struct(*[(c + d).alias(n) for c, d, n in zip(cells, step, ("cx", "cy", "cz"))])
+                     for step in itertools.product((-1, 0, 1), repeat=3)])
+
+
+def _widths(km: float, limit: int) -> list[float]:
+    return [BLOCK_LIMITS * w for w in [chord_for_distance(km)] * 3 + [limit]]
+
+
+def own_block(lat: str, lon: str, at: Column, km: float, limit: int) -> list[Column]:
+    """The block of a place and a time, for limits of ``km`` and ``limit``."""
+    return [F.floor(v / w).cast("bigint").alias(n) for v, w, n in zip([*unit_vector(lat, lon), at], _widths(km, limit), BLOCK)]
+
+
+def in_reached_blocks(rows: DataFrame, lat: str, lon: str, first: Column, last: Column, km: float, limit: int) -> DataFrame:
+    """Each row once for every block within ``km`` of its place and from ``first``
+    to ``last``, which lie at most two ``limit`` apart."""
+    reach = chord_for_distance(km) * (1 + 1e-9)
+    ends = [(v - reach, v + reach) for v in unit_vector(lat, lon)] + [(first, last)]
+    marked = rows.select("*", *[F.floor(e / w).cast("bigint").alias(f"{n}_{i}")
+                                for pair, w, n in zip(ends, _widths(km, limit), BLOCK) for i, e in enumerate(pair)])
+    # No span is wider than a block, so its ends lie in all blocks it touches.
+    corners = [F.struct(*[F.col(f"{n}_{i}").alias(n) for n, i in zip(BLOCK, corner)]) for corner in itertools.product((0, 1), repeat=4)]
+    return marked.select(*rows.columns, F.inline(F.array_distinct(F.array(*corners))))
+
+
+def within(km: float, lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    """Whether two places lie within ``km``; most others differ enough in latitude
+    to need no exact distance."""
+    degrees = math.degrees(km / EARTH_RADIUS_KM) * (1 + 1e-9)
+    return (F.abs(F.col(lat) - F.col(other_lat)) <= degrees) & (haversine(lat, lon, other_lat, other_lon) <= km)
 
 
 def same_incident_links(reports: DataFrame, km: float = SAME_KM, minutes: int = SAME_MINUTES) -> DataFrame:
@@ -46,7 +76,9 @@ def same_incident_links(reports: DataFrame, km: float = SAME_KM, minutes: int =
     one point and time slot are near each other.  Only the first and last of
     them matter to others, so they count as one spot, however many there are.
     Spots of one slot within a cube whose diagonal is the distance limit need
-    no comparison either: each is linked to the smallest.
+    no comparison either: each is linked to the smallest.  That one stands for
+    the cube, and cubes near each other get one link, however many of their
+    spots are near.
     """
     limit = minutes * MINUTE
     moment = F.unix_micros("created_at")
@@ -56,20 +88,20 @@ def same_incident_links(reports: DataFrame, km: float = SAME_KM, minutes: int =
         F.min("at").alias("first"), F.max("at").alias("last"), F.min("post_id").alias("spot")), "report-spots")
     in_spot = rows.join(shuffled(spots), ["lat", "lon", "slot"]).select(F.col("post_id").alias("a"), F.col("spot").alias("b"))
 
-    chord = chord_for_distance(km)
-    tight = spots.select("spot", "slot", *[c.alias(n) for c, n in zip(
-        cube("lat", "lon", chord / math.sqrt(3) * (1 - 1e-9)), ("tx", "ty", "tz"))])
-    in_cube = tight.join(tight.groupBy("slot", "tx", "ty", "tz").agg(F.min("spot").alias("b")), ["slot", "tx", "ty", "tz"]).select(
-        F.col("spot").alias("a"), "b")
+    tight = spots.select("*", *[c.alias(n) for c, n in zip(
+        cube("lat", "lon", chord_for_distance(km) / math.sqrt(3) * (1 - 1e-9)), ("tx", "ty", "tz"))])
+    cubes = tight.groupBy("slot", "tx", "ty", "tz").agg(F.min("spot").alias("cube"))
+    placed = kept(tight.join(shuffled(cubes), ["slot", "tx", "ty", "tz"]).drop("tx", "ty", "tz"), "report-cubes")
+    in_cube = placed.select(F.col("spot").alias("a"), F.col("cube").alias("b"))
 
-    cells = cube("lat", "lon", chord * (1 + 1e-9))
-    left = spots.select("spot", "lat", "lon", "last", "slot", *[c.alias(n) for c, n in zip(cells, ("cx", "cy", "cz"))])
-    right = spots.select(F.col("spot").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
-                         F.col("first").alias("b_first"), F.col("slot").alias("b_slot"), F.inline(around(cells, F.col("slot"))))
-    near = left.join(right, ["cx", "cy", "cz", "slot"]).filter(
-        (F.col("spot") != F.col("b")) & ((F.col("b_slot") == F.col("slot")) | (F.col("b_first") - F.col("last") <= limit))
-        & (haversine("lat", "lon", "b_lat", "b_lon") <= km))
-    return in_spot.union(in_cube).union(near.select(F.col("spot").alias("a"), "b"))
+    # Blocks hold whole slots: a spot meets those of its slot and the one before.
+    earlier = placed.select("cube", "lat", "lon", "last", "slot", *own_block("lat", "lon", F.col("slot"), km, 1))
+    later = in_reached_blocks(placed.select(*[F.col(c).alias(f"b_{c}") for c in ("cube", "lat", "lon", "first", "slot")]),
+                              "b_lat", "b_lon", F.col("b_slot") - 1, F.col("b_slot"), km, 1)
+    same_slot = (F.col("b_slot") == F.col("slot")) & (F.col("cube") < F.col("b_cube"))
+    next_slot = (F.col("b_slot") == F.col("slot") + 1) & (F.col("b_first") - F.col("last") <= limit)
+    near = earlier.join(shuffled(later), BLOCK).filter((same_slot | next_slot) & within(km, "lat", "lon", "b_lat", "b_lon"))
+    return in_spot.union(in_cube).union(near.select(F.col("cube").alias("a"), F.col("b_cube").alias("b")).distinct())
 
 
 def incidents(reports: DataFrame, km: float = SAME_KM, minutes: int = SAME_MINUTES) -> DataFrame:
@@ -129,22 +161,18 @@ def match_collisions(reports: DataFrame, collisions: DataFrame, km: float = REPO
     where there is no candidate.
     """
     limit = minutes * MINUTE
-    side = chord_for_distance(km) * (1 + 1e-9)
     happened = written_reading("crash_date", "crash_time")
     usable = collisions.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "collision_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"), happened.alias("happened"))
     usable = usable.filter(F.col("happened").isNotNull())
-    # A report stands in the slot of its time; it may follow a collision of
-    # the same slot or the one before.
-    keyed = usable.select("*", F.inline(around(cube("c_lat", "c_lon", side), F.floor(F.col("happened") / limit) + 1)))
+    keyed = in_reached_blocks(usable, "c_lat", "c_lon", F.col("happened"), F.col("happened") + limit, km, limit)
     at = clock_reading("created_at")
-    spots = reports.select("created_at", "lat", "lon").distinct().select(
-        "*", at.alias("at"), F.floor(at / limit).alias("slot"), *[c.alias(n) for c, n in zip(cube("lat", "lon", side), ("cx", "cy", "cz"))])
+    spots = reports.select("created_at", "lat", "lon").distinct().select("*", at.alias("at"), *own_block("lat", "lon", at, km, limit))
     distance, delay = haversine("lat", "lon", "c_lat", "c_lon"), F.col("at") - F.col("happened")
-    best = (spots.join(shuffled(keyed), ["cx", "cy", "cz", "slot"])
+    best = (spots.join(shuffled(keyed), BLOCK)
+            .filter(delay.between(0, limit) & within(km, "lat", "lon", "c_lat", "c_lon"))
             .select("created_at", "lat", "lon", F.struct(
                 distance.alias("distance_km"), "collision_id", (delay / MINUTE).cast("double").alias("minutes")).alias("found"))
-            .filter((F.col("found.distance_km") <= km) & F.col("found.minutes").between(0, minutes))
             .groupBy("created_at", "lat", "lon").agg(F.min("found").alias("found")))
     return reports.join(shuffled(best), ["created_at", "lat", "lon"], "left").select(
         *[reports[c] for c in reports.columns], "found.collision_id", "found.distance_km", "found.minutes")

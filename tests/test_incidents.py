@@ -88,6 +88,25 @@ def test_a_busy_venue_makes_one_link_per_post(spark):
     assert incidents.same_incident_links(reports).count() < 5020
 
 
+def test_a_crowd_on_a_street_makes_few_links(spark):
+    # 600 places along 1.1 km, all reported within a quarter of an hour.
+    reports = spark.range(600).select(F.col("id").alias("post_id"), F.timestamp_seconds(F.lit(1420000200) + F.col("id")).alias("created_at"),
+                                      (F.lit(40.7) + F.col("id") % 600 / 60000).alias("lat"), F.lit(-74.0).alias("lon"))
+    links = kept(incidents.same_incident_links(reports), "links")
+    assert links.count() < 3 * 600
+    assert {r.group for r in components.linked_groups(links).collect()} == {0}
+
+
+def test_a_report_stands_in_few_blocks(spark):
+    limit = 30 * 60
+    spots = spark.range(2000).select("id", (F.rand(1) * 0.4 + 40.5).alias("lat"), (F.rand(2) * 0.5 - 74.2).alias("lon"),
+                                     (F.rand(3) * 1e6).cast("bigint").alias("at"))
+    reached = incidents.in_reached_blocks(spots, "lat", "lon", F.col("at") - limit, F.col("at") + limit, 0.5, limit)
+    own = spots.select("id", *incidents.own_block("lat", "lon", F.col("at"), 0.5, limit))
+    assert reached.count() < 12 * 2000
+    assert reached.join(own, ["id", *incidents.BLOCK]).count() == 2000
+
+
 def test_collisions_match_within_both_limits(spark):
     posts = [(1, datetime(2015, 1, 5, 17), 40.7, -74.0), (1, datetime(2015, 1, 5, 17), 40.7, -74.0),
              (2, datetime(2015, 1, 6, 4, 30), 40.8, -74.0), (3, datetime(2015, 7, 1, 16), 40.9, -74.0)]
