@@ -137,15 +137,13 @@ def confirmations(new: DataFrame, known: DataFrame, km: float = SAME_KM, minutes
     ``collected_at``, ``lat`` and ``lon``.
     """
     limit = minutes * MINUTE
-    slot = F.floor(F.unix_micros("created_at") / limit)
-    cells = cube("lat", "lon", chord_for_distance(km) * (1 + 1e-9))
-    report = F.struct("post_id", "user_id", "collected_at", "lat", "lon", F.unix_micros("created_at").alias("at"))
-    here = new.select(report.alias("a"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"), around(cells).alias("cubes")).select(
-        "a", "slot", F.inline("cubes"))
-    there = known.select(report.alias("b"), slot.alias("slot"), *[c.alias(n) for c, n in zip(cells, ("cx", "cy", "cz"))])
-    pairs = here.join(shuffled(there), ["slot", "cx", "cy", "cz"]).filter(
-        (F.col("a.post_id") != F.col("b.post_id")) & (F.col("a.user_id") != F.col("b.user_id"))
-        & (F.abs(F.col("a.at") - F.col("b.at")) <= limit) & (haversine("a.lat", "a.lon", "b.lat", "b.lon") <= km))
+    at = F.unix_micros("created_at")
+    report = F.struct("post_id", "user_id", "collected_at", "lat", "lon", at.alias("at"))
+    here = in_reached_blocks(new.select(report.alias("a")), "a.lat", "a.lon", F.col("a.at") - limit, F.col("a.at") + limit, km, limit)
+    there = known.select(report.alias("b"), *own_block("lat", "lon", at, km, limit))
+    pairs = here.join(shuffled(there), BLOCK).filter(
+        (F.abs(F.col("a.at") - F.col("b.at")) <= limit) & (F.col("a.post_id") != F.col("b.post_id"))
+        & (F.col("a.user_id") != F.col("b.user_id")) & within(km, "a.lat", "a.lon", "b.lat", "b.lon"))
     later = F.greatest("a.collected_at", "b.collected_at").alias("confirmed_at")
     sides = [F.struct(F.col(f"{x}.post_id").alias("post_id"), F.col(f"{y}.user_id").alias("account"), later) for x, y in ("ab", "ba")]
     return pairs.select(F.inline(F.array(*sides))).groupBy("post_id", "account").agg(F.min("confirmed_at").alias("confirmed_at"))
